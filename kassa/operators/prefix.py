@@ -80,7 +80,10 @@ def running_sums(
         starts = out.groupBy(*groups).agg(
             *[F.min_by(F.col(o) - F.col(c), F.col(_KEY)).alias(f"_s_{o}") for o, c in sums.items()]
         )
-        out = out.join(starts, groups).select(
-            *df.columns, *[(F.col(o) - F.col(f"_s_{o}")).alias(o) for o in sums], _KEY
+        on = [F.col(f"a.{g}").eqNullSafe(F.col(f"b.{g}")) for g in groups]
+        out = out.alias("a").join(starts.alias("b"), on).select(
+            *[F.col(f"a.{c}").alias(c) for c in df.columns],
+            *[(F.col(f"a.{o}") - F.col(f"b._s_{o}")).alias(o) for o in sums],
+            F.col(f"a.{_KEY}").alias(_KEY),
         )
     return out.drop(_KEY)
