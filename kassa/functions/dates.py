@@ -51,7 +51,7 @@ def normalize_short_date(text: Column | str) -> Column:
     yy = F.regexp_extract(c, pattern, 3)
     century = F.when(yy.cast("int") >= 69, F.lit("19")).otherwise(F.lit("20"))
     iso = F.concat_ws("-", F.concat(century, yy), F.regexp_extract(c, pattern, 2), F.regexp_extract(c, pattern, 1))
-    parsed = F.try_to_date(iso, F.lit("yyyy-M-d"))
+    parsed = F.try_to_date(iso, "yyyy-M-d")
     return F.when(c.rlike(pattern), F.date_format(parsed, "dd.MM.yyyy"))
 
 
