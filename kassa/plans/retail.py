@@ -14,10 +14,12 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kassa.functions.numeric import cents, round_half_even_ratio
 from kassa.operators.prefix import running_sums
 from kassa.session import prepare, read_table, run_dir
+from kassa.sources.workbooks import read_workbooks
 
 DEFAULT_DAY = dt.date(2022, 1, 13)
 DEFAULT_CATEGORY = "Сыры"
@@ -324,3 +326,38 @@ def abc_analysis_table_job(spark: SparkSession, root: str) -> DataFrame:
 def retail_kpis_job(spark: SparkSession, root: str) -> DataFrame:
     """Writes the six dashboard tables to a fresh folder under the shared folder; returns the manifest."""
     return write_tables(retail_kpis(_sales(spark, root)), run_dir(spark, "retail-kpis"))
+
+
+# Workbook inputs ----------------------------------------------------------------
+
+PRODUCTS_SCHEMA = T.StructType(
+    [
+        T.StructField("product_id", T.LongType()),
+        T.StructField("category", T.StringType()),
+        T.StructField("subcategory", T.StringType()),
+        T.StructField("name", T.StringType()),
+    ]
+)
+LINES_SCHEMA = T.StructType(
+    [
+        T.StructField("order_id", T.LongType()),
+        T.StructField("product_id", T.LongType()),
+        T.StructField("accepted_at", T.TimestampNTZType()),
+        T.StructField("quantity", T.LongType()),
+        T.StructField("regular_price", T.DoubleType()),
+        T.StructField("price", T.DoubleType()),
+        T.StructField("cost_price", T.DoubleType()),
+    ]
+)
+
+
+def read_sales_workbooks(spark: SparkSession, products_path: str, lines_path: str) -> DataFrame:
+    """Sales from the catalogue and receipt-line workbooks (first sheet, header row)."""
+    prepare(spark)
+    products = read_workbooks(spark, products_path, PRODUCTS_SCHEMA)
+    lines = read_workbooks(spark, lines_path, LINES_SCHEMA)
+    return sales(lines, products)
+
+
+def abc_analysis_workbooks_job(spark: SparkSession, products_path: str, lines_path: str) -> DataFrame:
+    return abc_analysis(read_sales_workbooks(spark, products_path, lines_path))

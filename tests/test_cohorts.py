@@ -58,3 +58,19 @@ def test_half_even_and_window(spark):
     )
     got = {r.category: (r.avg_profit, r.profit) for r in cohorts.cohort_report(halves).collect()}
     assert got == {"c": (100, 100), "d": (102, 102)}
+
+
+def test_pivot_cells_equal_unit_metrics(spark, sf001):
+    metrics = {
+        (r.signup, f"{r.platform}_{r.category}"): r.avg_profit
+        for r in cohorts.cohort_unit_metrics_job(spark, sf001).collect()
+    }
+    pivot = cohorts.cohort_pivot_job(spark, sf001)
+    units = {u for _, u in metrics}
+    assert set(pivot.columns) == {"signup"} | units
+    seen = 0
+    for row in pivot.collect():
+        for u in units:
+            assert row[u] == metrics.get((row.signup, u))
+            seen += row[u] is not None
+    assert seen == len(metrics)
