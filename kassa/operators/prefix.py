@@ -7,6 +7,11 @@ bucket totals are accumulated into offsets, and the window runs inside each
 bucket only.  The boundaries are on the full sort key, which breaks every tie,
 so even a value shared by a third of the rows spreads over many buckets.
 Boundaries change only how work is split, never the result.
+
+The input is written once to a fresh folder under the shared checkpoint
+folder before the passes (count, boundary sample, bucket totals, windows), so
+an expensive upstream plan runs once rather than once per pass, and every
+pass sees the same rows.
 """
 
 from __future__ import annotations
@@ -14,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kassa.session import run_dir
+
 _KEY = "_order_key"
 _BUCKET = "_bucket"
 
@@ -59,6 +66,10 @@ def running_sums(
     group columns lead the sort key, so a large group still spans buckets.
     """
     groups = list(partition_by or [])
+    spark = df.sparkSession
+    staged = f"{run_dir(spark, 'running-sums')}/rows"
+    df.write.parquet(staged)
+    df = spark.read.parquet(staged)
     parts = [F.col(g) for g in groups] + list(order)
     key = F.struct(*[c.alias(f"k{i}") for i, c in enumerate(parts)])
     keyed = df.withColumn(_KEY, key)
