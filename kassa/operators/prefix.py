@@ -26,11 +26,13 @@ _BUCKET = "_bucket"
 
 # Sample rows drawn per bucket when choosing boundaries.
 _SAMPLE_PER_BUCKET = 40
+# Inputs up to this many rows are numbered by one window task, with no sample.
+ONE_TASK_ROWS = 1_000_000
 
 
-def _boundaries(keyed: DataFrame, buckets: int, seed: int) -> list:
+def _boundaries(keyed: DataFrame, buckets: int, seed: int, one_task_rows: int) -> list:
     n = keyed.count()
-    if n == 0 or buckets <= 1:
+    if n <= one_task_rows or buckets <= 1:
         return []
     fraction = min(1.0, buckets * _SAMPLE_PER_BUCKET / n)
     sample = keyed.sample(fraction=fraction, seed=seed).select(_KEY).orderBy(_KEY).collect()
@@ -58,12 +60,15 @@ def running_sums(
     partition_by: list[str] | None = None,
     buckets: int = 64,
     seed: int = 17,
+    one_task_rows: int = ONE_TASK_ROWS,
 ) -> DataFrame:
     """Adds, for each ``out: col`` of ``sums``, the inclusive running sum of ``col``.
 
     ``order`` must order the rows totally (its last columns break ties) and
     hold no nulls.  With ``partition_by`` the sums restart for each group; the
     group columns lead the sort key, so a large group still spans buckets.
+    Inputs of at most ``one_task_rows`` rows (counted, not assumed) skip the
+    boundary sample and run as a single bucket.
     """
     groups = list(partition_by or [])
     spark = df.sparkSession
@@ -73,7 +78,7 @@ def running_sums(
     parts = [F.col(g) for g in groups] + list(order)
     key = F.struct(*[c.alias(f"k{i}") for i, c in enumerate(parts)])
     keyed = df.withColumn(_KEY, key)
-    bounds = _boundaries(keyed, buckets, seed)
+    bounds = _boundaries(keyed, buckets, seed, one_task_rows)
     keyed = keyed.withColumn(_BUCKET, _bucket_column(keyed, bounds))
     bucket_totals = keyed.groupBy(_BUCKET).agg(*[F.sum(c).alias(f"_t_{o}") for o, c in sums.items()])
     w_all = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -64,3 +66,29 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str):
     """Scan one Parquet table of a folder of tables."""
     return spark.read.parquet(table_path(root, name))
+
+
+@contextmanager
+def parquet_footer_aggregates(spark: SparkSession) -> Iterator[SparkSession]:
+    """Within the block, Parquet scans answer MIN, MAX and COUNT from file footers.
+
+    This turns on the V2 Parquet source's aggregate push-down, so such an
+    aggregate reads one footer per file instead of the column's data.  The
+    previous settings come back when the block ends.
+    """
+    v1 = spark.conf.get("spark.sql.sources.useV1SourceList")
+    wanted = {
+        "spark.sql.parquet.aggregatePushdown": "true",
+        "spark.sql.sources.useV1SourceList": ",".join(s for s in v1.split(",") if s.strip() != "parquet"),
+    }
+    before = {k: spark.conf.get(k, None) for k in wanted}
+    try:
+        for k, v in wanted.items():
+            spark.conf.set(k, v)
+        yield spark
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
