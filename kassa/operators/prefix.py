@@ -16,7 +16,7 @@ pass sees the same rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from kassa.session import run_dir
@@ -30,9 +30,8 @@ _SAMPLE_PER_BUCKET = 40
 ONE_TASK_ROWS = 1_000_000
 
 
-def _boundaries(keyed: DataFrame, buckets: int, seed: int, one_task_rows: int) -> list:
-    n = keyed.count()
-    if n <= one_task_rows or buckets <= 1:
+def _boundaries(keyed: DataFrame, n: int, buckets: int, seed: int) -> list:
+    if n == 0 or buckets <= 1:
         return []
     fraction = min(1.0, buckets * _SAMPLE_PER_BUCKET / n)
     sample = keyed.sample(fraction=fraction, seed=seed).select(_KEY).orderBy(_KEY).collect()
@@ -67,18 +66,25 @@ def running_sums(
     ``order`` must order the rows totally (its last columns break ties) and
     hold no nulls.  With ``partition_by`` the sums restart for each group; the
     group columns lead the sort key, so a large group still spans buckets.
-    Inputs of at most ``one_task_rows`` rows (counted, not assumed) skip the
-    boundary sample and run as a single bucket.
+    Inputs of at most ``one_task_rows`` rows (counted while staging, not
+    assumed) skip the boundary sample and take one plain window.
     """
     groups = list(partition_by or [])
     spark = df.sparkSession
-    staged = f"{run_dir(spark, 'running-sums')}/rows"
-    df.write.parquet(staged)
+    folder = run_dir(spark, "running-sums")
+    staged = f"{folder}/rows"
+    rows = Observation(f"rows_{folder.rsplit('-', 1)[-1]}")
+    df.observe(rows, F.count(F.lit(1)).alias("n")).write.parquet(staged)
+    n = rows.get["n"]
     df = spark.read.parquet(staged)
     parts = [F.col(g) for g in groups] + list(order)
     key = F.struct(*[c.alias(f"k{i}") for i, c in enumerate(parts)])
     keyed = df.withColumn(_KEY, key)
-    bounds = _boundaries(keyed, buckets, seed, one_task_rows)
+    if n <= one_task_rows:
+        w1 = (Window.partitionBy(*groups) if groups else Window.partitionBy(F.lit(0))).orderBy(_KEY)
+        w1 = w1.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return keyed.select(*df.columns, *[F.sum(c).over(w1).alias(o) for o, c in sums.items()])
+    bounds = _boundaries(keyed, n, buckets, seed)
     keyed = keyed.withColumn(_BUCKET, _bucket_column(keyed, bounds))
     bucket_totals = keyed.groupBy(_BUCKET).agg(*[F.sum(c).alias(f"_t_{o}") for o, c in sums.items()])
     w_all = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)

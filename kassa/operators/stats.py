@@ -162,11 +162,11 @@ def exact_quantiles(df: DataFrame, value: str, levels: list[float], by: list[str
     run = running_sums(counts, [F.col(value)], {"_to": "_c"}, partition_by=by)
     run = run.withColumn("_from", F.col("_to") - F.col("_c"))
     sizes = counts.groupBy(*by).agg(F.sum("_c").alias("_n")) if by else counts.agg(F.sum("_c").alias("_n"))
-    lv = df.sparkSession.createDataFrame([(float(p), i) for i, p in enumerate(levels)], "level double, _li int")
+    lv = F.array(*[F.struct(F.lit(float(p)).alias("level"), F.lit(i).alias("_li")) for i, p in enumerate(levels)])
     pos = F.col("level") * (F.col("_n") - 1)
     wanted = (
         sizes.filter(F.col("_n") > 0)
-        .crossJoin(F.broadcast(lv))
+        .select("*", F.inline(lv))
         .withColumn("_lo", F.floor(pos).cast("long"))
         .withColumn("_hi", F.ceil(pos).cast("long"))
         .withColumn("_frac", pos - F.floor(pos))

@@ -59,9 +59,9 @@ def distribution_summary(df: DataFrame, levels: list[float] = LEVELS) -> DataFra
         F.stddev_samp("sum_pay").alias("std"),
     )
     q = stats.exact_quantiles(rows, "sum_pay", levels).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("_li", "value"))), lambda s: s["value"]).alias("quantiles")
+        F.transform(F.array_sort(F.collect_list(F.struct("_li", "value"))), lambda s: s["value"])
     )
-    return m.crossJoin(q).filter(F.col("n") >= 4)
+    return m.withColumn("quantiles", q.scalar()).filter(F.col("n") >= 4)
 
 
 def payment_quantiles_approx(clean: DataFrame, levels: list[float] = LEVELS, accuracy: int = 10000) -> DataFrame:
@@ -105,7 +105,11 @@ def mann_whitney(clean: DataFrame, alpha: float = 0.05) -> DataFrame:
 def _tests_by(clean: DataFrame, by: list[str], alpha: float) -> DataFrame:
     t = stats.pooled_t(stats.arm_moments(clean, "sum_pay", "id_group", by), alpha)
     u = stats.mann_whitney(clean, "sum_pay", "id_group", by, alpha).select(*by, "u1", "u_pvalue", "u_significant")
-    return t.join(u, by, "left") if by else t.crossJoin(u)
+    if by:
+        return t.join(u, by, "left")
+    # Ungrouped, both sides are one row: the U test joins as a scalar.
+    one = u.select(F.struct("u1", "u_pvalue", "u_significant")).scalar()
+    return t.withColumn("_u", one).select(*t.columns, "_u.*")
 
 
 def stratified_tests(clean: DataFrame, alpha: float = 0.05) -> DataFrame:

@@ -38,9 +38,9 @@ def outlet_counts(tx: DataFrame) -> DataFrame:
 
 def outlet_share(tx: DataFrame) -> DataFrame:
     counts = outlet_counts(tx)
-    total = counts.agg(F.sum("transactions").alias("_total"))
-    return counts.crossJoin(F.broadcast(total)).select(
-        "outlet_id", "transactions", F.try_divide(F.col("transactions").cast("double"), F.col("_total").cast("double")).alias("share")
+    total = counts.agg(F.sum("transactions")).scalar()
+    return counts.select(
+        "outlet_id", "transactions", F.try_divide(F.col("transactions").cast("double"), total.cast("double")).alias("share")
     )
 
 
@@ -105,15 +105,14 @@ def transactions_by_address(
     )
 
 
-def _month_span(tx: DataFrame) -> DataFrame:
-    """One row: first and last month of the table, and the number of months between them."""
-    return tx.agg(F.trunc(F.min("ts"), "month").alias("m0"), F.trunc(F.max("ts"), "month").alias("m1")).select(
-        "m0", "m1", (F.months_between("m1", "m0").cast("int") + 1).alias("n_months")
-    )
-
-
-def _months(span: DataFrame) -> DataFrame:
-    return span.select("m0", F.explode(F.sequence("m0", "m1", F.expr("interval 1 month"))).alias("month"))
+def _month_span(tx: DataFrame) -> Column:
+    """Scalar struct: first month ``m0`` of the table and the array ``months`` of its months, in order."""
+    return tx.agg(
+        F.struct(
+            F.trunc(F.min("ts"), "month").alias("m0"),
+            F.sequence(F.trunc(F.min("ts"), "month"), F.trunc(F.max("ts"), "month"), F.expr("interval 1 month")).alias("months"),
+        )
+    ).scalar()
 
 
 def outlet_month_matrix(tx: DataFrame, history: DataFrame) -> DataFrame:
@@ -123,7 +122,7 @@ def outlet_month_matrix(tx: DataFrame, history: DataFrame) -> DataFrame:
         .unionByName(tx.filter(F.col("outlet_id").isNotNull()).select("outlet_id"))
         .distinct()
     )
-    grid = outlets.crossJoin(F.broadcast(_months(_month_span(tx)).select("month")))
+    grid = outlets.select("outlet_id", F.explode(_month_span(tx).getField("months")).alias("month"))
     per = tx.filter(F.col("outlet_id").isNotNull()).groupBy("outlet_id", F.trunc("ts", "month").alias("month")).agg(
         F.count("*").alias("_n"), F.sum(cents("amount")).alias("_cents")
     )
@@ -135,13 +134,12 @@ def outlet_month_matrix(tx: DataFrame, history: DataFrame) -> DataFrame:
 def sales_forecast(tx: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """Least-squares linear trend of dense monthly sales per outlet and overall, ``horizon`` months ahead."""
     span = _month_span(tx)
-    months = _months(span).withColumn("x", F.months_between("month", "m0").cast("int")).select("month", "x")
     monthly = tx.groupBy("outlet_id", F.trunc("ts", "month").alias("month")).agg(F.sum(cents("amount")).alias("_c"))
     per_outlet = monthly.filter(F.col("outlet_id").isNotNull())
     overall = monthly.groupBy("month").agg(F.sum("_c").alias("_c")).select(F.lit(None).cast("long").alias("outlet_id"), "month", "_c")
     series = per_outlet.unionByName(overall)
     keys = series.select("outlet_id").distinct()
-    grid = keys.crossJoin(F.broadcast(months))
+    grid = keys.select("outlet_id", F.posexplode(span.getField("months")).alias("x", "month"))
     dense = grid.alias("g").join(
         series.alias("s"),
         F.col("g.outlet_id").eqNullSafe(F.col("s.outlet_id")) & (F.col("g.month") == F.col("s.month")),
@@ -152,11 +150,12 @@ def sales_forecast(tx: DataFrame, horizon: int = HORIZON) -> DataFrame:
         F.avg("y").alias("_my"),
         F.avg("x").alias("_mx"),
     )
-    ahead = span.select(
-        F.explode(F.sequence(F.col("n_months"), F.col("n_months") + horizon - 1)).alias("x"), "m0"
-    ).select("x", F.add_months("m0", F.col("x")).alias("month"))
-    return fit.crossJoin(F.broadcast(ahead)).select(
-        "outlet_id", "month", (F.col("_my") + F.col("b") * (F.col("x") - F.col("_mx"))).alias("forecast")
+    n_months = F.size(span.getField("months"))
+    ahead = fit.select("*", F.explode(F.sequence(n_months, n_months + horizon - 1)).alias("x"))
+    return ahead.select(
+        "outlet_id",
+        F.add_months(span.getField("m0"), F.col("x")).alias("month"),
+        (F.col("_my") + F.col("b") * (F.col("x") - F.col("_mx"))).alias("forecast"),
     )
 
 

@@ -217,12 +217,12 @@ def _share(a: str, b: str) -> Column:
 def abc_analysis(s: DataFrame, buckets: int = 64) -> DataFrame:
     """ABC classes of product names by units and by revenue, with shares and inclusive running shares."""
     items = _product_cents(s)
-    totals = items.agg(F.sum("all_cnt").alias("tot_cnt"), F.sum("sale_cents").alias("tot_cents"))
+    totals = items.agg(F.struct(F.sum("all_cnt").alias("cnt"), F.sum("sale_cents").alias("cents"))).scalar()
     by_cnt = running_sums(items, [F.col("all_cnt") * -1, F.col("name")], {"run_cnt": "all_cnt"}, buckets=buckets)
     both = running_sums(
         by_cnt, [F.col("sale_cents") * -1, F.col("name")], {"run_cents": "sale_cents"}, buckets=buckets
     )
-    t = both.crossJoin(F.broadcast(totals))
+    t = both.withColumn("tot_cnt", totals.getField("cnt")).withColumn("tot_cents", totals.getField("cents"))
     return t.select(
         "name",
         "all_cnt",
