@@ -121,10 +121,11 @@ def average_check(s: DataFrame, day: dt.date = DEFAULT_DAY) -> DataFrame:
     on_day = s.filter(
         (F.col("accepted_at") >= F.lit(start).cast("timestamp_ntz")) & (F.col("accepted_at") < F.lit(end).cast("timestamp_ntz"))
     )
-    per_day = _mean_check(_checks(on_day))
-    one = s.sparkSession.range(1).select(F.lit(day).alias("day"))
-    return one.join(per_day, "day", "left").select(
-        "day", F.coalesce("orders", F.lit(0)).alias("orders"), "average_check"
+    # An ungrouped aggregate: one row even when the day has no order.
+    return _checks(on_day).agg(
+        F.lit(day).alias("day"),
+        F.count("*").alias("orders"),
+        (round_half_even_ratio(F.sum("check_cents"), F.count("*")) / 100.0).alias("average_check"),
     )
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -66,3 +68,21 @@ def test_retail_kpis_writes_six_tables(spark, sf0001):
         "category_margin",
     }
     assert manifest["average_check"] == 1
+
+
+def test_average_check_one_row_for_any_day(spark):
+    rows = [
+        # order 1: two lines, one repeated; order 2 has a null price and drops out.
+        (1, "2022-01-13 10:00:00", 2, 1.25),
+        (1, "2022-01-13 10:00:00", 2, 1.25),
+        (1, "2022-01-13 10:05:00", 1, 0.10),
+        (2, "2022-01-13 11:00:00", 1, None),
+        (3, "2022-01-14 09:00:00", 3, 2.00),
+    ]
+    s = spark.createDataFrame(rows, "order_id int, accepted_at string, quantity int, price double").withColumn(
+        "accepted_at", F.col("accepted_at").cast("timestamp_ntz")
+    )
+    got = retail.average_check(s, dt.date(2022, 1, 13)).collect()
+    assert [tuple(r) for r in got] == [(dt.date(2022, 1, 13), 1, 5.1)]
+    empty = retail.average_check(s, dt.date(2022, 2, 1)).collect()
+    assert [tuple(r) for r in empty] == [(dt.date(2022, 2, 1), 0, None)]
