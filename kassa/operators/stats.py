@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kassa.functions.distributions import mann_whitney_p, student_p_value
+from kassa.operators.joins import broadcast_if_small
 from kassa.operators.prefix import running_sums
 
 ARMS = ("control", "test")
@@ -154,8 +155,8 @@ def exact_quantiles(df: DataFrame, value: str, levels: list[float], by: list[str
 
     The values are reduced to counts per (group, value) and accumulated; the
     two order statistics around each position are then picked by a range
-    match against a broadcast table of at most one row per (group, level), so
-    no group's values are held in one place.
+    match against a table of two rows per (group, level), broadcast when its
+    counted size allows, so no group's values are held in one place.
     """
     by = list(by or [])
     counts = df.filter(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count("*").alias("_c"))
@@ -177,7 +178,7 @@ def exact_quantiles(df: DataFrame, value: str, levels: list[float], by: list[str
     )).alias("p")).select(*by, "level", "_li", "_frac", "p.side", "p.idx")
     cond = [(F.col("idx") >= F.col("_from")) & (F.col("idx") < F.col("_to"))]
     matched = run.alias("r").join(
-        F.broadcast(picks).alias("q"),
+        broadcast_if_small(picks).alias("q"),
         [*(F.col(f"r.{b}").eqNullSafe(F.col(f"q.{b}")) for b in by), *cond],
     ).select(*[F.col(f"q.{b}").alias(b) for b in by], "level", "_li", "_frac", "side", F.col(f"r.{value}").cast("double").alias("v"))
     out = matched.groupBy(*by, "level", "_li", "_frac").agg(
