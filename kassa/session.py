@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -30,32 +30,28 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """Folder shared by all executors, taken from ``spark.checkpoint.dir``.
+    """Folder shared by driver and executors, taken from ``spark.checkpoint.dir``.
 
-    On a cluster the setting names shared storage.  Only when it is unset (a
-    local session, as in tests) a private temporary folder is created and
-    registered as the checkpoint folder.
+    Only a local session may leave it unset; it then gets a private temporary
+    folder.  On a cluster that would scatter files over the executors' disks,
+    so an unset folder is an error there.
     """
-    conf = spark.sparkContext.getConf()
-    base = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        current = spark.sparkContext.getCheckpointDir()
-        if current:
-            base = current.rsplit("/", 1)[0]
+    context = spark.sparkContext
+    base = context.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    if not base and context.getCheckpointDir():
+        base = context.getCheckpointDir().rsplit("/", 1)[0]
     if not base:
+        if not re.fullmatch(r"local(\[[^-]*\])?", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         base = tempfile.mkdtemp(prefix="kassa-")
-        spark.sparkContext.setCheckpointDir(base)
-    elif spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(base)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(base)
     return base.rstrip("/")
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, uniquely named sub-folder of the shared folder for one run."""
-    path = f"{shared_dir(spark)}/kassa/{name}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """A fresh, uniquely named path in the shared folder for one run; its writer creates it."""
+    return f"{shared_dir(spark)}/kassa/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def table_path(root: str, name: str) -> str:
