@@ -1,111 +1,57 @@
 """Running sums in a global order without a single-partition window.
 
 An ``orderBy`` window with no partition key runs in one task.  Here the rows
-are split into ordered buckets by boundaries taken from a bounded sample of
-the sort key, each bucket's totals are summed (one small row per bucket), the
-bucket totals are accumulated into offsets, and the window runs inside each
-bucket only.  The boundaries are on the full sort key, which breaks every tie,
-so even a value shared by a third of the rows spreads over many buckets.
-Boundaries change only how work is split, never the result.
-
-The input is written once to a fresh folder under the shared checkpoint
-folder before the passes (count, boundary sample, bucket totals, windows), so
-an expensive upstream plan runs once rather than once per pass, and every
-pass sees the same rows.
+are dealt into ordered buckets by a range partitioning on the full sort key,
+and written once to the shared folder with their bucket's number.  The totals
+of the buckets (one small row each) are accumulated into offsets, and the
+window runs inside each bucket only.  The sort key breaks every tie, so even a
+value shared by a third of the rows spreads over many buckets.
+
+There are as many buckets as the session has shuffle partitions; adaptive
+execution merges them while they are small, down to one for a small input.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kassa.session import run_dir
 
-_KEY = "_order_key"
 _BUCKET = "_bucket"
 
-# Sample rows drawn per bucket when choosing boundaries.
-_SAMPLE_PER_BUCKET = 40
-# Inputs up to this many rows are numbered by one window task, with no sample.
-ONE_TASK_ROWS = 1_000_000
-
-
-def _boundaries(keyed: DataFrame, n: int, buckets: int, seed: int) -> list:
-    if n == 0 or buckets <= 1:
-        return []
-    fraction = min(1.0, buckets * _SAMPLE_PER_BUCKET / n)
-    sample = keyed.sample(fraction=fraction, seed=seed).select(_KEY).orderBy(_KEY).collect()
-    if len(sample) < 2:
-        return []
-    step = len(sample) / buckets
-    picks = sorted({int(i * step) for i in range(1, buckets)})
-    return [sample[i][0] for i in picks if 0 < i < len(sample)]
-
-
-def _bucket_column(keyed: DataFrame, bounds: list) -> Column:
-    if not bounds:
-        return F.lit(0)
-    key_type = keyed.schema[_KEY].dataType
-    arr = F.array(*[F.struct(*[F.lit(v) for v in b]) for b in bounds]).cast(
-        f"array<{key_type.simpleString()}>"
-    )
-    return F.size(F.filter(arr, lambda b: b <= F.col(_KEY)))
-
 
 def running_sums(
     df: DataFrame,
     order: list[Column],
     sums: dict[str, str],
     partition_by: list[str] | None = None,
-    buckets: int = 64,
-    seed: int = 17,
-    one_task_rows: int = ONE_TASK_ROWS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Adds, for each ``out: col`` of ``sums``, the inclusive running sum of ``col``.
 
     ``order`` must order the rows totally (its last columns break ties) and
     hold no nulls.  With ``partition_by`` the sums restart for each group; the
     group columns lead the sort key, so a large group still spans buckets.
-    Inputs of at most ``one_task_rows`` rows (counted while staging, not
-    assumed) skip the boundary sample and take one plain window.
+    ``buckets`` fixes the number of buckets instead of leaving it to the session.
     """
     groups = list(partition_by or [])
-    spark = df.sparkSession
-    folder = run_dir(spark, "running-sums")
-    staged = f"{folder}/rows"
-    rows = Observation(f"rows_{folder.rsplit('-', 1)[-1]}")
-    df.observe(rows, F.count(F.lit(1)).alias("n")).write.parquet(staged)
-    n = rows.get["n"]
-    df = spark.read.parquet(staged)
-    parts = [F.col(g) for g in groups] + list(order)
-    key = F.struct(*[c.alias(f"k{i}") for i, c in enumerate(parts)])
-    keyed = df.withColumn(_KEY, key)
-    if n <= one_task_rows:
-        w1 = (Window.partitionBy(*groups) if groups else Window.partitionBy(F.lit(0))).orderBy(_KEY)
-        w1 = w1.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return keyed.select(*df.columns, *[F.sum(c).over(w1).alias(o) for o, c in sums.items()])
-    bounds = _boundaries(keyed, n, buckets, seed)
-    keyed = keyed.withColumn(_BUCKET, _bucket_column(keyed, bounds))
-    bucket_totals = keyed.groupBy(_BUCKET).agg(*[F.sum(c).alias(f"_t_{o}") for o, c in sums.items()])
-    w_all = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = bucket_totals.select(
-        _BUCKET, *[F.coalesce(F.sum(f"_t_{o}").over(w_all), F.lit(0)).alias(f"_o_{o}") for o in sums]
+    path = run_dir(df.sparkSession, "running-sums")
+    key = [F.col(g) for g in groups] + list(order)
+    dealt = df.repartitionByRange(*([buckets] if buckets else []), *key)
+    dealt.withColumn(_BUCKET, F.spark_partition_id()).write.parquet(path)
+    rows = df.sparkSession.read.parquet(path)
+
+    earlier = Window.partitionBy(*groups).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        rows.groupBy(*groups, _BUCKET)
+        .agg(*[F.sum(c).alias(f"_total_{o}") for o, c in sums.items()])
+        .select(*groups, _BUCKET, *[F.coalesce(F.sum(f"_total_{o}").over(earlier), F.lit(0)).alias(f"_offset_{o}") for o in sums])
     )
-    w = Window.partitionBy(_BUCKET).orderBy(_KEY).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = keyed.join(F.broadcast(offsets), _BUCKET).select(
-        *df.columns,
-        *[(F.sum(c).over(w) + F.col(f"_o_{o}")).alias(o) for o, c in sums.items()],
-        _KEY,
+    so_far = Window.partitionBy(*groups, _BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = rows.select("*", *[F.sum(c).over(so_far).alias(f"_within_{o}") for o, c in sums.items()])
+    same = [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in (*groups, _BUCKET)]
+    return within.alias("a").join(offsets.alias("b"), same).select(
+        *[F.col(f"a.`{c}`") for c in df.columns],
+        *[(F.col(f"a._within_{o}") + F.col(f"b._offset_{o}")).alias(o) for o in sums],
     )
-    if groups:
-        # Global running sum minus what came before the group's first row.
-        starts = out.groupBy(*groups).agg(
-            *[F.min_by(F.col(o) - F.col(c), F.col(_KEY)).alias(f"_s_{o}") for o, c in sums.items()]
-        )
-        on = [F.col(f"a.{g}").eqNullSafe(F.col(f"b.{g}")) for g in groups]
-        out = out.alias("a").join(starts.alias("b"), on).select(
-            *[F.col(f"a.{c}").alias(c) for c in df.columns],
-            *[(F.col(f"a.{o}") - F.col(f"b._s_{o}")).alias(o) for o in sums],
-            F.col(f"a.{_KEY}").alias(_KEY),
-        )
-    return out.drop(_KEY)

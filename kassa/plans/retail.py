@@ -215,13 +215,13 @@ def _share(a: str, b: str) -> Column:
     return F.try_divide(F.col(a).cast("double"), F.col(b).cast("double"))
 
 
-def abc_analysis(s: DataFrame, buckets: int = 64) -> DataFrame:
+def abc_analysis(s: DataFrame) -> DataFrame:
     """ABC classes of product names by units and by revenue, with shares and inclusive running shares."""
     items = _product_cents(s)
     totals = items.agg(F.struct(F.sum("all_cnt").alias("cnt"), F.sum("sale_cents").alias("cents"))).scalar()
-    by_cnt = running_sums(items, [F.col("all_cnt") * -1, F.col("name")], {"run_cnt": "all_cnt"}, buckets=buckets)
+    by_cnt = running_sums(items, [F.col("all_cnt") * -1, F.col("name")], {"run_cnt": "all_cnt"})
     both = running_sums(
-        by_cnt, [F.col("sale_cents") * -1, F.col("name")], {"run_cents": "sale_cents"}, buckets=buckets
+        by_cnt, [F.col("sale_cents") * -1, F.col("name")], {"run_cents": "sale_cents"}
     )
     t = both.withColumn("tot_cnt", totals.getField("cnt")).withColumn("tot_cents", totals.getField("cents"))
     return t.select(

@@ -40,18 +40,16 @@ def test_odd_tables(spark, data_root, name, job):
     assert_same(job(spark, odd), load(name), odd)
 
 
-@pytest.mark.parametrize("buckets,one_task_rows", [(1, 0), (3, 0), (16, 0), (16, 1000)])
-def test_running_sums_match_window(spark, buckets, one_task_rows):
-    # A hot value shared by a third of the rows, plus groups.  A zero row
-    # bound forces the bucketed path; 1000 takes the one-task path.
+@pytest.mark.parametrize("buckets", [None, 1, 3, 16])
+def test_running_sums_match_window(spark, buckets):
+    # A hot value shared by a third of the rows, plus groups.
     rows = [(i % 3, i if i % 3 else 7, f"n{i:04d}") for i in range(600)]
     df = spark.createDataFrame(rows, "g int, v long, name string")
-    kw = {"buckets": buckets, "one_task_rows": one_task_rows}
-    got = running_sums(df, [F.col("v") * -1, F.col("name")], {"run": "v"}, **kw)
+    got = running_sums(df, [F.col("v") * -1, F.col("name")], {"run": "v"}, buckets=buckets)
     w = Window.orderBy(F.desc("v"), "name").rowsBetween(Window.unboundedPreceding, 0)
     want = df.withColumn("run", F.sum("v").over(w))
     assert sorted(got.collect()) == sorted(want.collect())
-    got_g = running_sums(df, [F.col("v"), F.col("name")], {"run": "v"}, partition_by=["g"], **kw)
+    got_g = running_sums(df, [F.col("v"), F.col("name")], {"run": "v"}, partition_by=["g"], buckets=buckets)
     wg = Window.partitionBy("g").orderBy("v", "name").rowsBetween(Window.unboundedPreceding, 0)
     want_g = df.withColumn("run", F.sum("v").over(wg))
     assert sorted(got_g.collect()) == sorted(want_g.collect())
