@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
+from kassa.llm.staging import staged
 from kassa.session import read_table
 
 WORDS = r"[^\x20\x09-\x0D]+"
@@ -81,9 +82,12 @@ def mixture(
         F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORDS)), F.lit(0)).cast("long").alias("size"),
     )
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
+    # Written tables have a known size, so Spark broadcasts them if they are small
+    # and otherwise splits a hot source, rather than shuffle the texts by source.
     rates = source_targets(rows, weights, most).select(
         F.col("source").alias("of"), "source_size", "target", F.floor(rate).alias("whole"), (rate - F.floor(rate)).alias("part")
     )
+    rates = staged(rates, "rates")
     known = rows.join(rates, F.col("source").eqNullSafe(F.col("of")))
     miss = [
         F.struct(
@@ -93,7 +97,8 @@ def mixture(
         for s in range(DRAWS)
     ]
     seeds = known.groupBy(F.col("source").alias("drawn")).agg(F.array_min(F.array(*miss))["seed"].alias("seed"))
-    return known.join(seeds, F.col("source").eqNullSafe(F.col("drawn"))).select(
+    seeded = staged(rates.join(seeds, F.col("of").eqNullSafe(F.col("drawn"))).drop("drawn"), "rates")
+    return rows.join(seeded, F.col("source").eqNullSafe(F.col("of"))).select(
         "row",
         "size",
         "source_size",
