@@ -162,7 +162,8 @@ def _compared(ranges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     buckets = ranges.groupBy("core").agg(F.count("core").alias("rows"), F.min("full").alias("low"), F.max("full").alias("high"))
     repeated = buckets.where("rows > 1").select("core", (F.col("low") < F.col("high")).alias("differs"))
-    ranges = staged(ranges.join(repeated, "core"), "ranges")
+    # Written first: Spark splits a hot bucket only where both sides of a join are plain rows.
+    ranges = staged(ranges.join(staged(repeated, "repeated"), "core"), "ranges")
     one = [F.first(c).alias(c) for c in ("key", "first", "n", "back")]
     kinds = ranges.groupBy("core", "full", "differs").agg(F.count("core").alias("rows"), *one)
     shared = ranges.join(kinds.where("rows > 1").select("core", "full"), ["core", "full"], "left_semi")
