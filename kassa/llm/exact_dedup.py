@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kassa.llm.staging import staged
 from kassa.session import read_table
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -41,9 +42,10 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         .agg(F.min("first").alias("first"), F.sum("size").alias("group_size"))
         .select("digest", F.col("first.id").alias("keep_id"), "group_size")
     )
+    # Written first: Spark splits a hot digest only where both sides of a join are plain rows.
     return (
         rows.select("id", "digest")
-        .join(groups, "digest")
+        .join(staged(groups, "exact-groups"), "digest")
         .select(
             F.col("id").alias(id_col),
             "keep_id",
