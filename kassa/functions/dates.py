@@ -8,24 +8,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def day(ts: Column | str) -> Column:
-    """Calendar day of a timestamp."""
-    c = F.col(ts) if isinstance(ts, str) else ts
-    return F.to_date(c)
+def midnight(day: dt.date) -> Column:
+    """Start of a day as a zone-less timestamp.
 
-
-def year_range(ts: str, year: int) -> Column:
-    """Half-open ``[Y-01-01, Y+1-01-01)`` filter on the raw column, so Parquet can skip row groups."""
-    start = dt.datetime(year, 1, 1)
-    end = dt.datetime(year + 1, 1, 1)
-    return (F.col(ts) >= F.lit(start).cast("timestamp_ntz")) & (F.col(ts) < F.lit(end).cast("timestamp_ntz"))
+    It is written as text: a Python datetime would pass through the time zone
+    of the driver's machine.
+    """
+    return F.lit(f"{day:%Y-%m-%d} 00:00:00").cast("timestamp_ntz")
 
 
 def day_range(ts: str, start: dt.date, end: dt.date) -> Column:
-    """Half-open ``[start, end)`` filter on a zone-less timestamp column."""
-    lo = dt.datetime.combine(start, dt.time())
-    hi = dt.datetime.combine(end, dt.time())
-    return (F.col(ts) >= F.lit(lo).cast("timestamp_ntz")) & (F.col(ts) < F.lit(hi).cast("timestamp_ntz"))
+    """Half-open ``[start, end)`` filter on a raw zone-less timestamp column, so Parquet can skip row groups."""
+    return (F.col(ts) >= midnight(start)) & (F.col(ts) < midnight(end))
+
+
+def year_range(ts: str, year: int) -> Column:
+    """Half-open ``[Y-01-01, Y+1-01-01)`` filter on the raw column."""
+    return day_range(ts, dt.date(year, 1, 1), dt.date(year + 1, 1, 1))
 
 
 def month_start(d: Column | str) -> Column:

@@ -77,7 +77,9 @@ def normal_two_sided(z: float) -> float:
 
 
 def mann_whitney_exact_two_sided(n1: int, n2: int, u1: float) -> float:
-    """Exact two-sided p of U without ties: twice the upper tail at max(U1, U2), capped at 1.
+    """Exact two-sided p of U without ties: twice the lower tail at min(U1, U2), capped at 1.
+
+    The tails are equal, and the lower one's counts are small exact numbers.
 
     The counts of U are the coefficients of the Gaussian binomial
     ``[n1 + n2 choose m]_q`` with ``m = min(n1, n2)``, built by multiplying
@@ -95,10 +97,9 @@ def mann_whitney_exact_two_sided(n1: int, n2: int, u1: float) -> float:
             poly[r::i] = np.cumsum(poly[r::i])
     poly = np.maximum(poly, 0.0)
     total = poly.sum()
-    u = max(u1, n1 * n2 - u1)
-    k = int(math.ceil(u - 1e-9))
-    upper = poly[k:].sum() / total
-    return min(1.0, 2.0 * upper)
+    u = min(u1, n1 * n2 - u1)
+    lower = poly[: int(math.floor(u + 1e-9)) + 1].sum() / total
+    return min(1.0, 2.0 * lower)
 
 
 @pandas_udf(DoubleType())

@@ -10,11 +10,12 @@ from the running count, so no group's values are ever collected.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kassa.functions.distributions import mann_whitney_p, student_p_value
-from kassa.operators.joins import broadcast_if_small
 from kassa.operators.prefix import running_sums
 
 ARMS = ("control", "test")
@@ -77,8 +78,8 @@ def mann_whitney(df: DataFrame, value: str, arm: str, by: list[str] | None = Non
     ranked = with_mid_ranks(value_counts(df, value, arm, by, arms), value, "k", by)
     k = F.col("k").cast("double")
     agg = [
-        F.sum("c1").alias("n1"),
-        F.sum("c2").alias("n2"),
+        F.coalesce(F.sum("c1"), F.lit(0)).alias("n1"),
+        F.coalesce(F.sum("c2"), F.lit(0)).alias("n2"),
         F.sum(F.col("c1") * F.col("mid_rank")).alias("r1"),
         F.sum(k * k * k - k).alias("ties"),
         F.max("k").alias("max_k"),
@@ -112,6 +113,17 @@ def _pearson_from_sums(n, sx, sy, sxx, syy, sxy) -> Column:
     return F.when((n >= 3) & (vx > 0) & (vy > 0), cov / F.sqrt(vx * vy))
 
 
+def _varies(*columns: str) -> Column:
+    """Whether no column is constant; rounding can give a constant one a variance."""
+    tests = [F.min(c) < F.max(c) for c in columns]
+    return reduce(lambda a, b: a & b, tests)
+
+
+def _within_one(r: Column) -> Column:
+    """A correlation without rounding beyond -1 and 1; null stays null, which ``greatest`` would skip."""
+    return F.when(r.isNotNull(), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r)))
+
+
 def pearson(df: DataFrame, x: str, y: str) -> DataFrame:
     """n, r and p of two columns over rows where both are present."""
     rows = df.filter(F.col(x).isNotNull() & F.col(y).isNotNull())
@@ -120,10 +132,10 @@ def pearson(df: DataFrame, x: str, y: str) -> DataFrame:
         F.covar_samp(F.col(x).cast("double"), F.col(y).cast("double")).alias("cov"),
         F.stddev_samp(F.col(x).cast("double")).alias("sx"),
         F.stddev_samp(F.col(y).cast("double")).alias("sy"),
+        _varies(x, y).alias("varies"),
     )
-    r = F.when((F.col("n") >= 3) & (F.col("sx") > 0) & (F.col("sy") > 0), F.col("cov") / (F.col("sx") * F.col("sy")))
-    r = F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r))
-    s = s.select("n", r.alias("r"))
+    r = F.when((F.col("n") >= 3) & F.col("varies"), F.col("cov") / (F.col("sx") * F.col("sy")))
+    s = s.select("n", _within_one(r).alias("r"))
     return s.withColumn("p_value", F.when(F.col("r").isNotNull(), correlation_p(F.col("r"), F.col("n"))))
 
 
@@ -142,51 +154,47 @@ def spearman(df: DataFrame, x: str, y: str) -> DataFrame:
         F.sum(c * F.col("rx") * F.col("rx")).alias("sxx"),
         F.sum(c * F.col("ry") * F.col("ry")).alias("syy"),
         F.sum(c * F.col("rx") * F.col("ry")).alias("sxy"),
+        _varies(x, y).alias("varies"),
     )
     n = F.col("n").cast("double")
     rho = _pearson_from_sums(n, F.col("sx"), F.col("sy"), F.col("sxx"), F.col("syy"), F.col("sxy"))
-    rho = F.least(F.lit(1.0), F.greatest(F.lit(-1.0), rho))
+    rho = F.when(F.col("varies"), _within_one(rho))
     s = s.select(F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"), rho.alias("rho"))
     return s.withColumn("p_value", F.when(F.col("rho").isNotNull(), correlation_p(F.col("rho"), F.col("n"))))
 
 
 def exact_quantiles(df: DataFrame, value: str, levels: list[float], by: list[str] | None = None) -> DataFrame:
-    """Quantiles with linear interpolation at position p * (n - 1), one row per (group, level).
-
-    The values are reduced to counts per (group, value) and accumulated; the
-    two order statistics around each position are then picked by a range
-    match against a table of two rows per (group, level), broadcast when its
-    counted size allows, so no group's values are held in one place.
-    """
+    """Quantiles with linear interpolation at position p * (n - 1), one row per (group, level)."""
     by = list(by or [])
     counts = df.filter(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count("*").alias("_c"))
-    run = running_sums(counts, [F.col(value)], {"_to": "_c"}, partition_by=by)
-    run = run.withColumn("_from", F.col("_to") - F.col("_c"))
-    sizes = counts.groupBy(*by).agg(F.sum("_c").alias("_n")) if by else counts.agg(F.sum("_c").alias("_n"))
-    lv = F.array(*[F.struct(F.lit(float(p)).alias("level"), F.lit(i).alias("_li")) for i, p in enumerate(levels)])
-    pos = F.col("level") * (F.col("_n") - 1)
-    wanted = (
-        sizes.filter(F.col("_n") > 0)
-        .select("*", F.inline(lv))
-        .withColumn("_lo", F.floor(pos).cast("long"))
-        .withColumn("_hi", F.ceil(pos).cast("long"))
-        .withColumn("_frac", pos - F.floor(pos))
-    )
-    picks = wanted.select(*by, "level", "_li", "_frac", F.explode(F.array(
-        F.struct(F.lit(0).alias("side"), F.col("_lo").alias("idx")),
-        F.struct(F.lit(1).alias("side"), F.col("_hi").alias("idx")),
-    )).alias("p")).select(*by, "level", "_li", "_frac", "p.side", "p.idx")
-    cond = [(F.col("idx") >= F.col("_from")) & (F.col("idx") < F.col("_to"))]
-    matched = run.alias("r").join(
-        broadcast_if_small(picks).alias("q"),
-        [*(F.col(f"r.{b}").eqNullSafe(F.col(f"q.{b}")) for b in by), *cond],
-    ).select(*[F.col(f"q.{b}").alias(b) for b in by], "level", "_li", "_frac", "side", F.col(f"r.{value}").cast("double").alias("v"))
-    out = matched.groupBy(*by, "level", "_li", "_frac").agg(
-        F.max(F.when(F.col("side") == 0, F.col("v"))).alias("_vlo"),
-        F.max(F.when(F.col("side") == 1, F.col("v"))).alias("_vhi"),
-    )
-    q = F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac")
-    return out.select(*by, "level", "_li", F.when(F.col("_frac") == 0, F.col("_vlo")).otherwise(q).alias("value"))
+    return quantiles_from_counts(counts, value, "_c", levels, by)
+
+
+def quantiles_from_counts(counts: DataFrame, value: str, count: str, levels: list[float], by: list[str]) -> DataFrame:
+    """The same from one row per (group, value) with its ``count``.
+
+    The counts are accumulated in value order, so each value covers a range of
+    positions; one aggregate picks the two values around every level's
+    position.  No group's values are held in one place.
+    """
+    run = running_sums(counts, [F.col(value)], {"_to": count}, partition_by=by)
+    if by:
+        sizes = run.groupBy(*[F.col(b).alias(f"_{b}") for b in by]).agg(F.max("_to").alias("_n"))
+        run = run.join(sizes, [F.col(b).eqNullSafe(F.col(f"_{b}")) for b in by])
+    else:
+        run = run.withColumn("_n", run.agg(F.max("_to")).scalar())
+    picks = []
+    for i, p in enumerate(levels):
+        at = F.lit(float(p)) * (F.col("_n") - 1)
+        low, high = (
+            F.max(F.when((edge >= F.col("_to") - F.col(count)) & (edge < F.col("_to")), F.col(value).cast("double")))
+            for edge in (F.floor(at), F.ceil(at))
+        )
+        part = F.max(at - F.floor(at))
+        picked = F.when(part == 0, low).otherwise(low + (high - low) * part)
+        picks.append(F.struct(F.lit(float(p)).alias("level"), F.lit(i).alias("_li"), picked.alias("value")))
+    listed = run.groupBy(*by).agg(F.array(*picks).alias("_picks"))
+    return listed.select(*by, F.inline("_picks")).filter(F.col("value").isNotNull())
 
 
 def bin_width_rule(n: Column, value_range: Column, iqr: Column) -> Column:
@@ -214,10 +222,11 @@ def histogram_from_counts(counts: DataFrame, value: str, count: str, by: list[st
         F.sum(count).alias("_n"),
         F.min(v).alias("_min"),
         F.max(v).alias("_max"),
-        F.percentile(v, F.array(F.lit(0.25), F.lit(0.75)), F.col(count)).alias("_q"),
     )
+    quartiles = quantiles_from_counts(counts, value, count, [0.25, 0.75], by).groupBy(*by).agg((F.max("value") - F.min("value")).alias("_iqr"))
+    stats = stats.join(quartiles, by)
     rng = F.col("_max") - F.col("_min")
-    h = bin_width_rule(F.col("_n"), rng, F.col("_q")[1] - F.col("_q")[0])
+    h = bin_width_rule(F.col("_n"), rng, F.col("_iqr"))
     k = F.when(rng == 0, F.lit(1)).otherwise(F.greatest(F.lit(1), F.ceil(rng / h))).cast("int")
     stats = stats.withColumn("_k", k).withColumn("_w", rng / F.col("_k"))
 

@@ -129,13 +129,25 @@ def cohort_report(orders: DataFrame, days: int = 10, anchor: str = "month_start"
 def cohort_pivot(orders: DataFrame, days: int = 10, anchor: str = "month_start") -> DataFrame:
     """Cohort rows by ``platform_category`` columns of rounded mean spend; empty cells null.
 
-    The column set is the distinct (platform, category) pairs, a small bounded list.
+    The column set is the distinct (platform, category) pairs, a small bounded
+    list.  Spark compares column names without case, so a name that is taken
+    gets a number: ``Mobile_x`` and ``mobile_x_2``.
     """
-    metrics = cohort_unit_metrics(orders, days, anchor).withColumn(
-        "unit", F.concat_ws("_", "platform", "category")
-    )
-    units = sorted(r["unit"] for r in metrics.select("unit").distinct().collect())
-    return metrics.groupBy("signup").pivot("unit", units).agg(F.first("avg_profit")).orderBy("signup")
+    metrics = cohort_unit_metrics(orders, days, anchor)
+    pairs = metrics.select("platform", "category").distinct().collect()
+    taken = {"signup"}
+    cells = []
+    for platform, category in sorted(pairs, key=lambda p: tuple((v is not None, v or "") for v in p)):
+        label = name = "_".join(v for v in (platform, category) if v is not None)
+        number = 1
+        while name.lower() in taken:
+            number += 1
+            name = f"{label}_{number}"
+        taken.add(name.lower())
+        own = F.col("platform").eqNullSafe(F.lit(platform)) & F.col("category").eqNullSafe(F.lit(category))
+        cells.append(F.max(F.when(own, F.col("avg_profit"))).alias(name))
+    grid = metrics.groupBy("signup")
+    return (grid.agg(*cells) if cells else grid.agg(F.count("*")).select("signup")).orderBy("signup")
 
 
 def cohort_platform_average(report: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ DAY_SECONDS = 86400
 
 
 def contacts(raw: DataFrame) -> DataFrame:
-    """Each contact once."""
+    """Each contact once; repeats are exact copies, so other filters can come first."""
     return raw.dropDuplicates(["contact_id"])
 
 
@@ -79,11 +79,10 @@ def unhandled_requests(rr: DataFrame, within_seconds: int = DAY_SECONDS) -> Data
 
 def clients_without_contact(raw: DataFrame) -> DataFrame:
     """Clients with requests and no call at any time."""
-    c = contacts(raw)
-    per = requests(c).groupBy("client_id").agg(
+    per = contacts(requests(raw)).groupBy("client_id").agg(
         F.count("*").alias("requests"), F.min("ts").alias("first_request_ts"), F.max("ts").alias("last_request_ts")
     )
-    called = calls(c).filter(F.col("client_id").isNotNull()).select("client_id").distinct()
+    called = calls(raw).filter(F.col("client_id").isNotNull()).select("client_id").distinct()
     return per.join(called, "client_id", "left_anti")
 
 
@@ -99,7 +98,7 @@ def contact_frequency(raw: DataFrame) -> DataFrame:
 
 def request_intervals(raw: DataFrame) -> DataFrame:
     """Each request with the client's previous request (by time, then id) and the gap."""
-    req = requests(contacts(raw)).select("contact_id", "client_id", "ts").withColumn("bucket", F.to_date("ts"))
+    req = contacts(requests(raw)).select("contact_id", "client_id", "ts").withColumn("bucket", F.to_date("ts"))
     prev = F.struct(F.col("ts").alias("ts"), F.col("contact_id").alias("id"))
     w_in = Window.partitionBy("client_id", "bucket").orderBy("ts", "contact_id")
     inside = req.withColumn("_prev", F.lag(prev).over(w_in))

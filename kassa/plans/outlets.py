@@ -14,8 +14,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kassa.functions.dates import day_range
 from kassa.functions.numeric import cents
-from kassa.operators.joins import broadcast_if_small
 from kassa.session import prepare, read_table
 
 PERIOD_START = dt.date(2019, 1, 1)
@@ -81,17 +81,18 @@ def effective_addresses(history: DataFrame) -> DataFrame:
 
 
 def transactions_by_address(
-    tx: DataFrame, history: DataFrame, start: dt.date = PERIOD_START, end: dt.date = PERIOD_END
+    raw: DataFrame, history: DataFrame, start: dt.date = PERIOD_START, end: dt.date = PERIOD_END
 ) -> DataFrame:
-    """Transactions in ``[start, end)`` credited to the address each outlet had on that day."""
-    lo = F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp_ntz")
-    hi = F.lit(dt.datetime.combine(end, dt.time())).cast("timestamp_ntz")
+    """Transactions in ``[start, end)`` credited to the address each outlet had on that day.
+
+    Repeats of a transaction are exact copies, so the period is cut out first.
+    """
     t = (
-        tx.filter((F.col("ts") >= lo) & (F.col("ts") < hi) & F.col("outlet_id").isNotNull())
+        transactions(raw.filter(day_range("ts", start, end) & F.col("outlet_id").isNotNull()))
         .select("outlet_id", F.to_date("ts").alias("d"), cents("amount").alias("_c"))
         .alias("t")
     )
-    a = broadcast_if_small(effective_addresses(history)).alias("a")
+    a = effective_addresses(history).alias("a")
     cond = (
         (F.col("t.outlet_id") == F.col("a.outlet_id"))
         & (F.col("a.start") <= F.col("t.d"))
@@ -184,7 +185,8 @@ def period_dynamics_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def transactions_by_address_job(spark: SparkSession, root: str) -> DataFrame:
-    return transactions_by_address(_tx(spark, root), _history(spark, root))
+    prepare(spark)
+    return transactions_by_address(read_table(spark, root, "outlet_tx"), _history(spark, root))
 
 
 def sales_forecast_job(spark: SparkSession, root: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kassa.functions.dates import day_range
 from kassa.functions.numeric import cents, round_half_even_ratio
 from kassa.operators.prefix import running_sums
 from kassa.session import prepare, read_table, run_dir
@@ -116,11 +117,7 @@ def _mean_check(checks: DataFrame) -> DataFrame:
 
 def average_check(s: DataFrame, day: dt.date = DEFAULT_DAY) -> DataFrame:
     """Mean order value on ``day``, two decimals half to even; always one row."""
-    start = dt.datetime.combine(day, dt.time())
-    end = start + dt.timedelta(days=1)
-    on_day = s.filter(
-        (F.col("accepted_at") >= F.lit(start).cast("timestamp_ntz")) & (F.col("accepted_at") < F.lit(end).cast("timestamp_ntz"))
-    )
+    on_day = s.filter(day_range("accepted_at", day, day + dt.timedelta(days=1)))
     # An ungrouped aggregate: one row even when the day has no order.
     return _checks(on_day).agg(
         F.lit(day).alias("day"),
@@ -175,7 +172,7 @@ def category_margin(s: DataFrame) -> DataFrame:
     return t.select(
         "category",
         (F.col("m") / 100.0).alias("margin_in_rub"),
-        (round_half_even_ratio(F.col("m") * 100, F.col("r")) / 100.0).alias("margin_in_perc"),
+        (round_half_even_ratio(F.col("m") * 10_000, F.col("r")) / 100.0).alias("margin_in_perc"),
     )
 
 

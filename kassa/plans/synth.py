@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kassa.functions.numeric import round_even
-from kassa.operators.joins import broadcast_if_small
 from kassa.operators.prefix import running_sums
 from kassa.session import prepare, read_table
 
@@ -107,7 +106,7 @@ def gen_orders(customers: DataFrame, products: DataFrame, end: dt.date, seed: in
         ),
         round_even(F.lit(lo) + uniform(seed, "amount", *key) * (hi - lo), 2).alias("order_amount"),
     )
-    with_cat = drawn.join(broadcast_if_small(catalogue), "_pix")
+    with_cat = drawn.join(catalogue, "_pix")
     numbered = running_sums(
         with_cat.withColumn("_one", F.lit(1)), [F.col("order_date"), F.col("customer_id"), F.col("k")], {"order_id": "_one"}
     )

@@ -123,3 +123,17 @@ def test_p_value_functions():
     assert normal_two_sided(1.959963984540054) == pytest.approx(0.05, rel=1e-9)
     assert student_two_sided(2.3060041350333704, 8) == pytest.approx(0.05, rel=1e-8)
     assert mann_whitney_exact_two_sided(3, 4, 0) == pytest.approx(2 / 35)
+    # One arm far smaller than the other: the tail is 1 of all choices of 8 places.
+    assert mann_whitney_exact_two_sided(8, 3000, 0) == pytest.approx(2 / math.comb(3008, 8), rel=1e-9)
+
+
+def test_constant_columns_have_no_correlation(spark):
+    rows = spark.range(200_003).select((F.col("id") % 977).cast("double").alias("x"), F.lit(0.1).alias("y"))
+    for result in (stats.pearson(rows, "x", "y").first(), stats.spearman(rows, "x", "y").first()):
+        assert tuple(result) == (200_003, None, None)
+
+
+def test_rank_test_without_rows_has_sizes(spark):
+    empty = spark.createDataFrame([], "v double, arm string")
+    result = stats.mann_whitney(empty, "v", "arm").first()
+    assert (result.n1, result.n2, result.u1, result.u_pvalue) == (0, 0, None, None)

@@ -8,6 +8,7 @@ import pytest
 
 from kassa.plans import cohorts
 from kassa.plans.sql import load
+from kassa.session import run_dir
 from tests.compare import assert_same
 
 JOBS = [
@@ -65,12 +66,16 @@ def test_pivot_cells_equal_unit_metrics(spark, sf001):
         (r.signup, f"{r.platform}_{r.category}"): r.avg_profit
         for r in cohorts.cohort_unit_metrics_job(spark, sf001).collect()
     }
-    pivot = cohorts.cohort_pivot_job(spark, sf001)
+    path = run_dir(spark, "pivot")
+    cohorts.cohort_pivot_job(spark, sf001).write.parquet(path)
+    pivot = spark.read.parquet(path)
     units = {u for _, u in metrics}
-    assert set(pivot.columns) == {"signup"} | units
+    # Names that differ only in case: the later one is numbered.
+    column = {u: u if u in pivot.columns else f"{u}_2" for u in units}
+    assert set(pivot.columns) == {"signup", *column.values()} and len(pivot.columns) == len(units) + 1
     seen = 0
     for row in pivot.collect():
         for u in units:
-            assert row[u] == metrics.get((row.signup, u))
-            seen += row[u] is not None
+            assert row[column[u]] == metrics.get((row.signup, u))
+            seen += row[column[u]] is not None
     assert seen == len(metrics)

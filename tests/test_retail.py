@@ -84,3 +84,11 @@ def test_average_check_one_row_for_any_day(spark):
     assert [tuple(r) for r in got] == [(dt.date(2022, 1, 13), 1, 5.1)]
     empty = retail.average_check(s, dt.date(2022, 2, 1)).collect()
     assert [tuple(r) for r in empty] == [(dt.date(2022, 2, 1), 0, None)]
+
+
+def test_category_margin_by_hand(spark):
+    rows = [("Сыры", 2, 10.0, 7.0), ("Сыры", 1, 5.0, 4.0), ("Хлеб", 1, 3.0, 3.5)]
+    s = spark.createDataFrame(rows, "category string, quantity int, price double, cost_price double")
+    got = {r.category: (r.margin_in_rub, r.margin_in_perc) for r in retail.category_margin(s).collect()}
+    # 7 of 25 and -0.5 of 3.
+    assert got == {"Сыры": (7.0, 28.0), "Хлеб": (-0.5, -16.67)}
