@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kassa.functions.distributions import normal_p
 from kassa.operators import stats
 from kassa.session import prepare, read_table
 from kassa.sources.delimited import read_delimited
@@ -170,6 +171,43 @@ def _arms(clean: DataFrame) -> DataFrame:
     return clean.filter(F.col("id_group").isin(*ARMS))
 
 
+def ab_sample_check(clean: DataFrame, control_share: float = 0.5) -> DataFrame:
+    """Whether the arms can be compared: clients per arm and in both, uneven split, difference in tenure.
+
+    One row for all outlets together (``id_point`` null) and one per outlet.
+    Clients are first reduced to one row each, so no distinct count gathers them.
+    """
+    rows = _arms(clean)
+    a, b = ARMS
+    everywhere = rows.withColumn("id_point", F.lit(None).cast("long"))
+    rows = rows.unionByName(everywhere)
+    control, test = F.col("id_group") == a, F.col("id_group") == b
+    clients = (
+        rows.filter(F.col("id_client").isNotNull())
+        .groupBy("id_point", "id_client")
+        .agg(F.max(control).alias("c"), F.max(test).alias("t"))
+        .groupBy(F.col("id_point").alias("p"))
+        .agg(F.count_if("c").alias("n1"), F.count_if("t").alias("n2"), F.count_if(F.col("c") & F.col("t")).alias("both"))
+    )
+    tenure = F.col("months_reg").cast("double")
+    moments = [f(F.when(arm, tenure)).alias(f"{name}{i}") for i, arm in ((1, control), (2, test)) for name, f in (("m", F.avg), ("v", F.var_samp))]
+    t = rows.groupBy("id_point").agg(*moments).join(clients, F.col("id_point").eqNullSafe(F.col("p")), "left")
+    n1, n2 = F.coalesce("n1", F.lit(0)), F.coalesce("n2", F.lit(0))
+    planned1, planned2 = (n1 + n2) * control_share, (n1 + n2) * (1 - control_share)
+    chi2 = F.try_divide(F.pow(n1 - planned1, 2), planned1) + F.try_divide(F.pow(n2 - planned2, 2), planned2)
+    spread = F.col("v1") + F.col("v2")
+    return t.select(
+        "id_point",
+        n1.alias("clients_control"),
+        n2.alias("clients_test"),
+        F.coalesce("both", F.lit(0)).alias("clients_in_both"),
+        chi2.alias("chi2"),
+        # With one degree of freedom, chi-square is the square of a standard normal.
+        normal_p(F.sqrt(chi2)).alias("p_value"),
+        F.when(spread > 0, (F.col("m1") - F.col("m2")) / F.sqrt(spread / 2)).alias("tenure_diff"),
+    )
+
+
 def payment_histogram(clean: DataFrame) -> DataFrame:
     return stats.histogram(_arms(clean), "sum_pay", ["id_group"])
 
@@ -374,3 +412,7 @@ def describe_numeric_job(spark: SparkSession, root: str) -> DataFrame:
 
 def non_null_by_arm_job(spark: SparkSession, root: str) -> DataFrame:
     return non_null_by_arm(_raw(spark, root))
+
+
+def ab_sample_check_job(spark: SparkSession, root: str) -> DataFrame:
+    return ab_sample_check(clean_ab_payments_job(spark, root))

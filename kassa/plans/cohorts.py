@@ -13,7 +13,7 @@ handling, and per-customer spend is combined map-side before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -157,6 +157,35 @@ def cohort_platform_average(report: DataFrame) -> DataFrame:
     )
 
 
+def cohort_retention(orders: DataFrame) -> DataFrame:
+    """Customers of each cohort who order again in each later month, and the revenue they bring.
+
+    Every cohort lists all months up to the latest order, also those without one.
+    A customer's window holds one row per month with an order.
+    """
+    number = F.year("order_date") * 12 + F.month("order_date")
+    per_month = orders.groupBy("customer_id", number.alias("month")).agg(F.coalesce(F.sum(cents("order_amount")), F.lit(0)).alias("cents"))
+    since = F.col("month") - F.min("month").over(Window.partitionBy("customer_id"))
+    active = (
+        per_month.withColumn("months_since", since)
+        .groupBy((F.col("month") - F.col("months_since")).alias("first"), "months_since")
+        .agg(F.count("*").alias("active_customers"), F.sum("cents").alias("cents"))
+    )
+    last = orders.agg(F.max(number)).scalar()
+    grid = active.filter(F.col("months_since") == 0).select(
+        "first", F.col("active_customers").alias("cnt_customer_in_cohort"), F.explode(F.sequence(F.lit(0), last - F.col("first"))).alias("months_since")
+    )
+    year = F.floor((F.col("first") - 1) / 12)
+    return grid.join(active, ["first", "months_since"], "left").select(
+        F.format_string("%04d-%02d", year, F.col("first") - year * 12).alias("signup"),
+        F.col("months_since").cast("int").alias("months_since"),
+        "cnt_customer_in_cohort",
+        F.coalesce("active_customers", F.lit(0)).alias("active_customers"),
+        (F.coalesce("active_customers", F.lit(0)) / F.col("cnt_customer_in_cohort")).alias("retention"),
+        (F.coalesce("cents", F.lit(0)) / 100.0).alias("revenue"),
+    )
+
+
 # Jobs -------------------------------------------------------------------------
 
 
@@ -201,3 +230,8 @@ def cohort_pivot_job(spark: SparkSession, root: str) -> DataFrame:
 
 def cohort_platform_average_job(spark: SparkSession, root: str) -> DataFrame:
     return cohort_platform_average(cohort_report(_orders(spark, root)))
+
+
+def cohort_retention_job(spark: SparkSession, root: str) -> DataFrame:
+    prepare(spark)
+    return cohort_retention(read_table(spark, root, "shop_orders"))
