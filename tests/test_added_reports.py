@@ -17,6 +17,7 @@ JOBS = {
     "unused_lesson_aging": ledger.unused_lesson_aging_job,
     "cohort_retention": cohorts.cohort_retention_job,
     "invoice_amount_check": reconcile.invoice_amount_check_job,
+    "store_reconciliation_detail": reconcile.store_detail_job,
 }
 
 
