@@ -93,20 +93,30 @@ def candidates(docs: DataFrame, words: dict[str, int], id_col: str = "doc_id", t
 
 
 def secrets(
-    docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str = "source", least: float = 0.5
+    docs: DataFrame,
+    labelled: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    path_col: str = "source",
+    least: float = 0.5,
+    examples: DataFrame | None = None,
 ) -> DataFrame:
     """Candidates that the forest takes for secrets, in all texts.
 
     ``labelled`` has findings of these texts judged before: ``id_col``,
-    ``start``, ``end`` and ``is_secret`` (0 or 1).  Returns ``id_col``,
+    ``start``, ``end`` and ``is_secret`` (0 or 1).  If they were found in other
+    texts, those are ``examples``, with the same columns as ``docs``; examples
+    are learned from and not searched.  Returns ``id_col``,
     ``start``, ``end`` and ``score``, the forest's share of votes.  With
     findings of one kind only there is nothing to tell apart: every candidate
     is returned with score 1 if they are secrets or there are none, and nothing
     if all of them are false.  Repeated rows are each searched.
     """
-    found = candidates(docs, dictionary(docs, text_col), id_col, text_col, path_col)
+    words = dictionary(docs, text_col)
+    found = candidates(docs, words, id_col, text_col, path_col)
+    learned = found if examples is None else candidates(examples, words, id_col, text_col, path_col)
     judged = labelled.where("is_secret in (0, 1)").select(id_col, "start", "end", "is_secret").dropDuplicates([id_col, "start", "end"])
-    known = found.join(judged, [id_col, "start", "end"]).select(array_to_vector("clues").alias("features"), F.col("is_secret").cast("double").alias("label"))
+    known = learned.join(judged, [id_col, "start", "end"]).select(array_to_vector("clues").alias("features"), F.col("is_secret").cast("double").alias("label"))
     known = known.cache()
     try:
         kinds = {r.label for r in known.select("label").distinct().collect()}
