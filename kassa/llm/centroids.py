@@ -30,6 +30,12 @@ class CentroidGraph:
         far_links = np.random.default_rng(seed).integers(0, n, (n, far))
         self.links = np.concatenate([np.argsort(-alike, 1)[:, :near], far_links], 1)
 
+    def ranked(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All centroids for each unit vector, nearest first, and their distances."""
+        alike = vectors @ self.centers.T
+        found = np.argsort(-alike, 1, kind="stable")
+        return found, np.sqrt(np.maximum(0, 2 - 2 * np.take_along_axis(alike, found, 1)))
+
     def search(self, vectors: np.ndarray, width: int, reach: float = np.inf) -> tuple[np.ndarray, np.ndarray]:
         """The ``width`` nearest centroids found for each unit vector, and their distances.
 

@@ -2,13 +2,14 @@
 
 Every vector is listed under its nearest centroid, and a vector near a boundary
 under up to four.  A query reads the lists whose centroids are not much farther
-from it than the nearest one; both sides find centroids in a graph that fits in
-memory.  The centroids are fitted to a bounded sample, every vector is indexed.
+from it than the nearest one, and further lists while these hold too few vectors.
+Vectors find their lists in a graph of the centroids that fits in memory; the
+far fewer queries are compared with every centroid, so that they miss none.  The centroids are fitted to a bounded sample, every vector is indexed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -63,21 +64,49 @@ def fit(rows: DataFrame, sample: int = SAMPLE) -> CentroidGraph | None:
     return CentroidGraph(balanced_centroids(distinct, count))
 
 
-def _listed(rows: DataFrame, graph, width: int | None, reach: float, most: int | None) -> DataFrame:
-    """Each vector with every list it belongs to: within ``reach`` of the nearest, ``most`` at most."""
+def _listed(rows: DataFrame, lists: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """Each vector with all its lists, of which the nearest is marked ``home``.
+
+    ``lists`` gives the lists for unit vectors, nearest first, and which of them to take.
+    """
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        centroids = graph.value
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                found, distance = centroids.search(_unit(_matrix(part.column("vector"))), width or len(centroids.centers), reach)
-                row, at = np.nonzero((distance <= reach * distance[:, :1] + 1e-9)[:, :most])
-                taken = part.take(pa.array(row))
-                yield pa.RecordBatch.from_arrays([pa.array(found[row, at].astype(np.int32)), taken.column("id"), taken.column("vector")], ["list", "id", "vector"])
+                found, taken = lists(_unit(_matrix(part.column("vector"))))
+                row, at = np.nonzero(taken)
+                rows = part.take(pa.array(row))
+                columns = [pa.array(found[row, at].astype(np.int32)), pa.array(at == 0), rows.column("id"), rows.column("vector")]
+                yield pa.RecordBatch.from_arrays(columns, ["list", "home", "id", "vector"])
 
     kind = rows.schema["vector"].dataType.simpleString()
-    return rows.mapInArrow(assign, f"list int, id long, vector {kind}")
+    return rows.mapInArrow(assign, f"list int, home boolean, id long, vector {kind}")
+
+
+def _postings(rows: DataFrame, graph) -> DataFrame:
+    """Each vector under its nearest list and others about as near, ``COPIES`` at most."""
+
+    def lists(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        found, distance = graph.value.search(vectors, 32, COPY_REACH)
+        return found, (distance <= COPY_REACH * distance[:, :1] + 1e-9) & (np.arange(found.shape[1]) < COPIES)
+
+    return _listed(rows, lists)
+
+
+def _searched(queries: DataFrame, graph, index: DataFrame, k: int) -> DataFrame:
+    """Each query with the lists it reads: those within reach, and the next nearest until they hold ``k`` other vectors."""
+    homes = np.zeros(len(graph.value.centers), int)
+    for row in index.where("home").groupBy("list").count().collect():
+        homes[row["list"]] = row["count"]
+
+    def lists(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        found, distance = graph.value.ranked(vectors)
+        # Every vector has one home, so homes count no vector twice; one of them is the query's own.
+        nearer = np.cumsum(homes[found], 1) - homes[found]
+        return found, (distance <= QUERY_REACH * distance[:, :1] + 1e-9) | (nearer < k + 1)
+
+    return _listed(queries, lists)
 
 
 def _best(k: int):
@@ -117,8 +146,8 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 5, id_col: str = "vec_id
     empty = spark.createDataFrame([], f"query_id long, rank int, {id_col} long, score double")
     if graph.value is None:
         return empty
-    index = staged(_listed(rows, graph, 32, COPY_REACH, COPIES), "postings")
-    queries = staged(_listed(rows.where(is_query).dropDuplicates(["id"]), graph, None, QUERY_REACH, None), "queries")
+    index = staged(_postings(rows, graph), "postings")
+    queries = staged(_searched(rows.where(is_query).dropDuplicates(["id"]), graph, index, k), "queries")
 
     def parts(table: DataFrame, name: str, most: int) -> DataFrame:
         return table.groupBy("list").agg(F.ceil(F.count("id") / most).cast("int").alias(name))

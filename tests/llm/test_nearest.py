@@ -46,3 +46,14 @@ def test_few_or_no_rows(spark):
     two = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 1.0])], SCHEMA)
     assert [tuple(r) for r in ann.nearest(two, "id % 50 = 0").collect()] == [(0, 1, 1, 0.0)]
     assert ann.nearest(two.limit(0), "id % 50 = 0").count() == 0
+
+
+def test_isolated_vectors_and_small_groups_find_enough(spark, monkeypatch):
+    monkeypatch.setattr(ann, "ROWS_PER_LIST", 4)
+    lone = np.random.default_rng(1).normal(size=(300, 48))
+    rows = [(i, v.tolist()) for i, v in enumerate(lone)] + [(1000 + i, lone[i % 300].tolist()) for i in range(0, 600, 50)]
+    got = {}
+    for r in ann.nearest(spark.createDataFrame(rows, SCHEMA), "id % 10 = 0").orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    assert got.keys() == {i for i, _ in rows if i % 10 == 0} and all(len(v) == 5 for v in got.values())
+    assert all({*got[i][:2]} == {1000 + i, 1300 + i} for i in range(0, 300, 50))
