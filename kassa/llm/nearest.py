@@ -141,13 +141,14 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 5, id_col: str = "vec_id
     vectors; equal scores are ranked by id.  Rows that repeat an id count once.
     """
     spark = vectors.sparkSession
-    rows = usable(vectors, id_col, vector_col)
+    # Of rows that repeat an id, the one with the lowest vector stands for all.
+    rows = staged(usable(vectors, id_col, vector_col).groupBy("id").agg(F.min("vector").alias("vector")), "vectors")
     graph = spark.sparkContext.broadcast(fit(rows))
     empty = spark.createDataFrame([], f"query_id long, rank int, {id_col} long, score double")
     if graph.value is None:
         return empty
     index = staged(_postings(rows, graph), "postings")
-    queries = staged(_searched(rows.where(is_query).dropDuplicates(["id"]), graph, index, k), "queries")
+    queries = staged(_searched(rows.where(is_query), graph, index, k), "queries")
 
     def parts(table: DataFrame, name: str, most: int) -> DataFrame:
         return table.groupBy("list").agg(F.ceil(F.count("id") / most).cast("int").alias(name))

@@ -57,3 +57,9 @@ def test_isolated_vectors_and_small_groups_find_enough(spark, monkeypatch):
         got.setdefault(r.query_id, []).append(r.vec_id)
     assert got.keys() == {i for i, _ in rows if i % 10 == 0} and all(len(v) == 5 for v in got.values())
     assert all({*got[i][:2]} == {1000 + i, 1300 + i} for i in range(0, 300, 50))
+
+
+def test_a_repeated_id_takes_one_place(spark):
+    near = [(1, [1.0, 0.01])] * 10 + [(i, [1.0, i / 10]) for i in range(2, 8)]
+    got = ann.nearest(spark.createDataFrame([(0, [1.0, 0.0]), *near], SCHEMA), "id = 0").orderBy("rank").collect()
+    assert [r.vec_id for r in got] == [1, 2, 3, 4, 5]
