@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kassa.llm.bpe import Remembered
-from kassa.llm.crf import FEATURES, features, in_rows, train
+from kassa.llm.crf import FEATURES, continuing, features, in_rows, train
 from kassa.session import read_table
 
 WORDS = regex.compile(r"\p{L}+")
@@ -92,7 +92,7 @@ class ToxicityModel:
         matrix, at = in_rows(own, sizes)
         real = np.zeros(matrix.size, bool)
         real[at] = True
-        return self.chain.marginals(matrix, real.reshape(matrix.shape))[0].ravel()[at], sizes
+        return self.chain.marginals(matrix, real.reshape(matrix.shape), continuing(sizes))[0].ravel()[at], sizes
 
     @staticmethod
     def _signs(found: np.ndarray, sizes: np.ndarray) -> np.ndarray:

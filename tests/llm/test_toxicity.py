@@ -6,8 +6,8 @@ from itertools import product
 
 import numpy as np
 
-from kassa.llm.crf import Chain, in_rows
-from kassa.llm.toxicity import ToxicityModel, toxicity, toxicity_job
+from kassa.llm.crf import LENGTH, Chain, continuing, in_rows
+from kassa.llm.toxicity import WORDS, ToxicityModel, toxicity, toxicity_job
 from kassa.session import read_table
 
 
@@ -28,6 +28,30 @@ def test_marginals_match_enumeration():
         assert np.allclose(found[start : start + len(part)], total[:-1] / total[-1])
 
 
+def test_long_texts_are_one_chain():
+    chain = Chain()
+    chain.moves = np.array([[1.5, -1.0], [-1.5, 2.0]])
+    sizes = np.array([3 * LENGTH + 5, 0, 7, 2 * LENGTH, LENGTH])
+    own = np.random.default_rng(2).normal(size=sizes.sum())
+    matrix, at = in_rows(own, sizes)
+    real = np.zeros(matrix.size, bool)
+    real[at] = True
+    found, pairs = chain.marginals(matrix, real.reshape(matrix.shape), continuing(sizes))
+    whole = [chain.marginals(part[None], np.ones((1, len(part)), bool)) for part in np.split(own, np.cumsum(sizes)[:-1]) if len(part)]
+    assert np.allclose(found.ravel()[at], np.concatenate([m[0] for m, _ in whole]))
+    assert np.allclose(pairs, sum(p for _, p in whole))
+
+
+def test_a_model_hears_across_rows():
+    # Made-up insults stand for toxic words.
+    texts = [f"plain words number {i} follow here " * 3 + ("you snarfle gronk " if i % 2 else "") for i in range(400)]
+    model = ToxicityModel(texts, np.arange(400) % 2, np.ones(400))
+    text = "plain " * (LENGTH - 1) + "snarfle gronk here"
+    own = np.array([model.evidence[w] for w in WORDS.findall(text)])
+    whole = model.chain.marginals(own[None], np.ones((1, len(own)), bool))[0][0]
+    assert np.allclose(model.marginals([text])[0], whole)
+
+
 def test_held_out_accuracy(spark, data_root):
     root = str(data_root / "sf0.1")
     rows = toxicity_job(spark, root).join(read_table(spark, root, "labels"), "doc_id").where("held_out").collect()
