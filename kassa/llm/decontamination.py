@@ -9,12 +9,14 @@ Where a document shares a fingerprint with a test item, the hit is extended to
 the windows around it, and these are compared word by word.
 
 Documents are read in pieces of ``PIECE`` words that overlap by a window, so a
-very long text is many rows.
+very long text is many rows.  The test items' fingerprints are broadcast, at most
+``MARKS`` at a time; a larger benchmark takes further rounds over the documents.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -27,6 +29,7 @@ BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 SPAN = 10
 PIECE = 4000
 PLACES = (1 << 12) - 1
+MARKS = 2_000_000
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -62,10 +65,10 @@ def fingerprints(listed: Column, size: int) -> Column:
 
 def _pieces(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Documents as pieces of words; ``key`` names a document by its id and text."""
-    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("key"), words(F.col(text_col)).alias("all"))
+    rows = docs.select(F.xxhash64(id_col, text_col).alias("key"), words(F.col(text_col)).alias("all"))
     last = F.floor(F.greatest(F.size("all") - 1, F.lit(0)) / PIECE).cast("int")
-    return rows.select("id", "key", F.size("all").cast("long").alias("n_words"), "all", F.explode(F.sequence(F.lit(0), last)).alias("piece")).select(
-        "id", "key", "n_words", "piece", F.slice("all", F.col("piece") * PIECE + 1, PIECE + SPAN - 1).alias("words")
+    return rows.select("key", "all", F.explode(F.sequence(F.lit(0), last)).alias("piece")).select(
+        "key", "piece", F.slice("all", F.col("piece") * PIECE + 1, PIECE + SPAN - 1).alias("words")
     )
 
 
@@ -79,6 +82,30 @@ def _item_windows(items: DataFrame, id_col: str, text_col: str) -> DataFrame:
     )
 
 
+def _number(mark: str) -> Column:
+    """A fingerprint's hash without its place."""
+    return F.col(mark).bitwiseAND(F.lit(~PLACES))
+
+
+def _around(pieces: DataFrame, wanted: DataFrame, sizes: list[int]) -> DataFrame:
+    """The windows around every fingerprint that a document shares with ``wanted``, which is broadcast.
+
+    So the words of a piece never leave their task.
+    """
+    kept = F.array(*[F.struct(F.lit(s).alias("size"), fingerprints(F.col("words"), s).alias("marks")) for s in sizes])
+    shared = (
+        pieces.select("key", "piece", "words", F.explode(kept).alias("kept"))
+        .select("key", "piece", "words", "kept.size", F.explode("kept.marks").alias("found"))
+        .withColumn("mark", _number("found"))
+        .join(F.broadcast(wanted), ["size", "mark"], "left_semi")
+        .withColumn("place", F.col("found").bitwiseAND(F.lit(PLACES)).cast("int"))
+    )
+    first = F.greatest(F.col("place") - F.floor(F.col("size") / 3).cast("int"), F.lit(1))
+    return shared.select("key", "piece", "words", "size", F.explode(F.sequence(first, "place")).alias("at")).select(
+        "key", (F.col("piece") * PIECE + F.col("at") - 1).alias("start"), F.array_join(F.slice("words", F.col("at"), F.col("size")), " ").alias("window")
+    )
+
+
 def _spans(hits: DataFrame) -> DataFrame:
     """Per document, the maximal stretches of words covered by its hits."""
     ordered = Window.partitionBy("key").orderBy("start", "end")
@@ -105,42 +132,20 @@ def contamination(
     wordless texts share nothing.
     """
     windows = staged(_item_windows(items, item_id_col, item_text_col), "item-windows")
-    sizes = sorted(r["size"] for r in windows.select("size").distinct().collect())
-    marks = [windows.where(F.col("size") == s).select("size", fingerprints(F.split("window", " "), s)[0].alias("mark")) for s in sizes]
-
-    kept = [F.struct(F.lit(s).alias("size"), fingerprints(F.col("words"), s).alias("marks")) for s in sizes]
-    none = F.array().cast("array<struct<size:int,marks:array<bigint>>>")
-    pieces = staged(_pieces(docs, id_col, text_col).select("id", "key", "n_words", "piece", (F.array(*kept) if kept else none).alias("kept")), "fingerprints")
-    rows = pieces.where("piece = 0").select("id", "key", "n_words")
-    if not sizes:
-        return rows.select(F.col("id").alias(id_col), "n_words", F.expr("cast(array() as array<struct<start:int,end:int>>)").alias("spans"), F.expr("cast(array() as array<string>)").alias("items"))
-
-    wanted = marks[0]
-    for more in marks[1:]:
-        wanted = wanted.unionByName(more)
-    wanted = wanted.select("size", F.col("mark").bitwiseAND(F.lit(~PLACES)).alias("mark")).distinct()
-    shared = (
-        pieces.select("key", "piece", F.explode("kept").alias("kept"))
-        .select("key", "piece", "kept.size", F.explode("kept.marks").alias("mark"))
-        .select("key", "piece", "size", F.col("mark").bitwiseAND(F.lit(PLACES)).cast("int").alias("place"), F.col("mark").bitwiseAND(F.lit(~PLACES)).alias("mark"))
-        .join(wanted, ["size", "mark"], "left_semi")
-    )
-    # Windows around a shared fingerprint begin up to this many words before it.
-    before = F.floor(F.col("size") / 3).cast("int")
-    starts = F.explode(F.sequence(F.greatest(F.col("place") - before, F.lit(1)), F.col("place")))
-    starts = shared.select("key", "piece", "size", starts.alias("start"))
-    around = starts.groupBy("key", "piece").agg(F.collect_set(F.struct("size", "start")).alias("around"))
-    found = (
-        _pieces(docs, id_col, text_col)
-        .join(staged(around, "shared"), ["key", "piece"])
-        .select("key", "piece", "words", F.explode("around").alias("at"))
-        .select("key", (F.col("piece") * PIECE + F.col("at.start") - 1).alias("start"), F.array_join(F.slice("words", F.col("at.start"), F.col("at.size")), " ").alias("window"))
-        .join(windows.select("size", "window").distinct(), "window")
-    )
+    sizes = [r["size"] for r in windows.select("size").distinct().collect()] or [SPAN]
+    marked = [windows.where(F.col("size") == s).select("size", fingerprints(F.split("window", " "), s)[0].alias("mark")) for s in sizes]
+    wanted = staged(reduce(DataFrame.unionByName, marked).select("size", _number("mark").alias("mark")).distinct(), "marks")
+    rounds = max(1, -(-wanted.count() // MARKS))
+    parts = [wanted.where(F.pmod(F.hash("mark"), F.lit(rounds)) == r) for r in range(rounds)] if rounds > 1 else [wanted]
+
+    pieces = _pieces(docs, id_col, text_col)
+    around = reduce(DataFrame.unionByName, [_around(pieces, part, sizes) for part in parts])
+    found = around.join(windows.select("size", "window").distinct(), "window")
     hits = staged(found.select("key", "start", (F.col("start") + F.col("size")).alias("end"), "window").distinct(), "hits")
 
     named = hits.select("key", "window").distinct().join(windows.select("item", "window").distinct(), "window")
     named = named.groupBy("key").agg(F.array_sort(F.collect_set("item")).alias("items"))
+    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("key"), F.size(words(F.col(text_col))).cast("long").alias("n_words"))
     return (
         rows.join(_spans(hits.select("key", "start", "end")), "key", "left")
         .join(named, "key", "left")

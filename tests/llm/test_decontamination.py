@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+from kassa.llm import decontamination
 from kassa.llm.decontamination import PIECE, SPAN, contamination
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -50,6 +51,14 @@ def test_equals_a_plain_search(spark, documents):
     assert len(got[305]) == 2 and got[305][0] == got[305][1]
 
 
+def test_large_benchmarks_take_rounds(spark, documents, monkeypatch):
+    items = spark.createDataFrame([(i, f"question {i} asks why") for i in range(20)], "item_id long, text string")
+    docs = documents(*[(i, f"So question {i} asks why.") for i in range(25)])
+    monkeypatch.setattr(decontamination, "MARKS", 4)
+    got = {r["doc_id"]: r["items"] for r in contamination(docs, items).collect()}
+    assert got == {i: [str(i)] if i < 20 else [] for i in range(25)}
+
+
 def test_empty_tables(spark, documents):
     none = spark.createDataFrame([], "item_id long, text string")
     docs = documents((1, "some words here"))
