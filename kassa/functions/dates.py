@@ -46,7 +46,7 @@ def normalize_short_date(text: Column | str) -> Column:
     year and dots, or that is not a real calendar date, gives null.
     """
     c = F.col(text) if isinstance(text, str) else text
-    pattern = r"^(\d{1,2})\.(\d{1,2})\.(\d{2})$"
+    pattern = r"\A(\d{1,2})\.(\d{1,2})\.(\d{2})\z"
     yy = F.regexp_extract(c, pattern, 3)
     century = F.when(yy.cast("int") >= 69, F.lit("19")).otherwise(F.lit("20"))
     iso = F.concat_ws("-", F.concat(century, yy), F.regexp_extract(c, pattern, 2), F.regexp_extract(c, pattern, 1))
@@ -54,11 +54,17 @@ def normalize_short_date(text: Column | str) -> Column:
     return F.when(c.rlike(pattern), F.date_format(parsed, "dd.MM.yyyy"))
 
 
+def parse_long_date(text: Column | str) -> Column:
+    """``dd.MM.yyyy`` text as a date; any other form gives null."""
+    c = F.col(text) if isinstance(text, str) else text
+    return F.when(c.rlike(r"\A\d{2}\.\d{2}\.\d{4}\z"), F.try_to_date(c, "dd.MM.yyyy"))
+
+
 def parse_attempt_time(text: Column | str) -> Column:
     """``yyyy-MM-dd HH:mm:ss[.f]`` or ``yyyy-MM-ddTHH:mm:ss[.f]Z`` to a zone-less timestamp (clock time kept)."""
     c = F.col(text) if isinstance(text, str) else text
-    plain = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?$"
-    iso = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z$"
+    plain = r"\A\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?\z"
+    iso = r"\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z\z"
     normalized = F.when(c.rlike(plain), c).when(
         c.rlike(iso), F.regexp_replace(F.regexp_replace(c, "T", " "), "Z$", "")
     )
