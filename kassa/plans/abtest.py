@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kassa.functions.distributions import normal_p
+from kassa.functions.numeric import cents
 from kassa.operators import stats
+from kassa.operators.bootstrap import REDRAWS, redrawn_sums
 from kassa.session import prepare, read_table
 from kassa.sources.delimited import read_delimited
 
@@ -159,6 +161,45 @@ def ab_report(df: DataFrame, upper: float = UPPER, excluded=EXCLUDED_OUTLETS, al
     return overall.unionByName(per)
 
 
+def promo_effect_interval(clean: DataFrame, redraws: int = REDRAWS) -> DataFrame:
+    """Mean payment of the test arm less that of control, with a 95 % interval, overall (``id_point`` null) and per outlet.
+
+    Clients are redrawn, each with all their payments, as one client's payments
+    are alike.  A payment without a client counts as a client of its own.
+    """
+    rows = clean.where(F.col("id_group").isin(*ARMS)).select("id_point", "id_group", "id_client", "months_reg", cents("sum_pay").alias("total"))
+    known = rows.where("id_client is not null").groupBy("id_point", "id_group", "id_client").agg(F.count("*").alias("payments"), F.sum("total").alias("total"))
+    # Equal payments without a client are told apart by a number.
+    alone = rows.where("id_client is null").groupBy("id_point", "id_group", "months_reg", "total").agg(F.count("*").alias("n"))
+    name = F.concat_ws("/", F.lit("unknown"), "id_point", F.coalesce(F.col("months_reg").cast("string"), F.lit("-")), "total")
+    each = F.transform(F.sequence(F.lit(1), F.col("n").cast("int")), lambda i: F.concat_ws("/", name, i))
+    alone = alone.select("id_point", "id_group", F.explode(each).alias("client"), F.lit(1).alias("payments"), "total")
+    units = known.select("id_point", "id_group", F.col("id_client").cast("string").alias("client"), "payments", "total").unionByName(alone)
+
+    def effects(sums: DataFrame, *by: str) -> DataFrame:
+        """Difference of the arms' means, per outlet and over all."""
+        outlets = sums.select("id_point", *by, "id_group", "payments", "total")
+        overall = outlets.groupBy(*by, "id_group").agg(F.sum("payments").alias("payments"), F.sum("total").alias("total"))
+        both = outlets.unionByName(overall.withColumn("id_point", F.lit(None).cast("long")))
+        mean = lambda arm: F.sum(F.when(F.col("id_group") == arm, F.col("total"))) / F.sum(F.when(F.col("id_group") == arm, F.col("payments"))) / 100
+        return both.groupBy("id_point", *by).agg((mean(ARMS[1]) - mean(ARMS[0])).alias("effect")).where("effect is not null")
+
+    redrawn = effects(redrawn_sums(units, ["client", "id_group"], ["id_point", "id_group"], ["payments", "total"], redraws), "redraw")
+    ends = redrawn.groupBy("id_point").agg(F.percentile("effect", F.array(F.lit(0.025), F.lit(0.975))).alias("ends"))
+    counted = [F.count_distinct(F.when(F.col("id_group") == arm, F.col("client"))).alias(f"clients_{arm}") for arm in ARMS]
+    overall = units.agg(*counted).withColumn("id_point", F.lit(None).cast("long"))
+    clients = units.groupBy("id_point").agg(*counted).unionByName(overall)
+    arms = units.groupBy("id_point", "id_group").agg(F.sum("payments").alias("payments"), F.sum("total").alias("total"))
+    enough = F.least("clients_control", "clients_test") > 1
+    same = lambda a, b: F.col(f"{a}.id_point").eqNullSafe(F.col(f"{b}.id_point"))
+    return (
+        effects(arms).alias("e")
+        .join(clients.alias("c"), same("e", "c"))
+        .join(ends.alias("i"), same("e", "i"), "left")
+        .select("e.id_point", "clients_control", "clients_test", "effect", F.when(enough, F.col("ends")[0]).alias("lower"), F.when(enough, F.col("ends")[1]).alias("upper"))
+    )
+
+
 def pearson_tenure(clean: DataFrame) -> DataFrame:
     return stats.pearson(clean, "sum_pay", "months_reg")
 
@@ -416,3 +457,7 @@ def non_null_by_arm_job(spark: SparkSession, root: str) -> DataFrame:
 
 def ab_sample_check_job(spark: SparkSession, root: str) -> DataFrame:
     return ab_sample_check(clean_ab_payments_job(spark, root))
+
+
+def promo_effect_interval_job(spark: SparkSession, root: str) -> DataFrame:
+    return promo_effect_interval(_clean(spark, root))

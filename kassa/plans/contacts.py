@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kassa.operators.prefix import running_sums
+from kassa.operators.staged import written
 from kassa.session import prepare, read_table
 
 DAY_SECONDS = 86400
@@ -116,6 +118,31 @@ def request_intervals(raw: DataFrame) -> DataFrame:
     )
 
 
+def open_requests_peak(rr: DataFrame) -> DataFrame:
+    """Requests waiting for a call, per calendar day: new, answered, open at the end, and the most at once with when.
+
+    A sweep over all moments at which something changes: the changes are added
+    up in order of time, by buckets, and every day begins with a moment of its own.
+    """
+    open_ = F.when(F.col("call_ts") == F.col("request_ts"), 0).otherwise(1)
+    made = F.struct(F.col("request_ts").alias("ts"), open_.alias("change"), F.lit(1).alias("opened"), F.lit(0).alias("answered"))
+    called = F.when(F.col("call_ts").isNotNull(), F.struct(F.col("call_ts").alias("ts"), (-open_).alias("change"), F.lit(0).alias("opened"), F.lit(1).alias("answered")))
+    counts = ["change", "opened", "answered"]
+    events = rr.select(F.inline(F.array_compact(F.array(made, called))))
+    moments = written(events.groupBy("ts").agg(*[F.sum(c).alias(c) for c in counts]), "request-moments")
+
+    days = moments.agg(F.to_date(F.min("ts")).alias("first"), F.to_date(F.max("ts")).alias("last")).where("first is not null")
+    midnights = days.select(F.explode(F.sequence("first", "last").cast("array<timestamp_ntz>")).alias("ts"), *[F.lit(0).cast("long").alias(c) for c in counts])
+    moments = moments.unionByName(midnights).groupBy("ts").agg(*[F.sum(c).alias(c) for c in counts])
+    swept = running_sums(moments, [F.col("ts")], {"open": "change"})
+    most = F.min(F.struct((-F.col("open")).alias("fewer"), F.col("ts").alias("ts")))
+    return (
+        swept.groupBy(F.to_date("ts").alias("day"))
+        .agg(F.sum("opened").alias("opened"), F.sum("answered").alias("answered"), F.max_by("open", "ts").alias("open_at_end"), most.alias("most"))
+        .select("day", "opened", "answered", "open_at_end", (-F.col("most.fewer")).alias("peak_open"), F.col("most.ts").alias("peak_ts"))
+    )
+
+
 def manager_response_times(raw: DataFrame) -> DataFrame:
     """Per manager of the answering call: answered requests, mean delay, answers within a day."""
     rr = request_response(raw).filter(F.col("call_id").isNotNull())
@@ -161,3 +188,7 @@ def request_intervals_job(spark: SparkSession, root: str) -> DataFrame:
 
 def manager_response_times_job(spark: SparkSession, root: str) -> DataFrame:
     return manager_response_times(_raw(spark, root))
+
+
+def open_requests_peak_job(spark: SparkSession, root: str) -> DataFrame:
+    return open_requests_peak(request_response(_raw(spark, root)))
