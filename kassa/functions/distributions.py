@@ -130,7 +130,3 @@ def mann_whitney_p(n1: pd.Series, n2: pd.Series, u1: pd.Series, z: pd.Series, ex
 
 def student_p_value(t: Column, df: Column) -> Column:
     return student_p(t, df.cast("double"))
-
-
-def normal_p_value(z: Column) -> Column:
-    return normal_p(z)

@@ -36,9 +36,3 @@ def round_even(x: Column, digits: int = 0) -> Column:
     """Half-to-even rounding of a double, as ``numpy.round``: ``rint(x * 10^d) / 10^d``."""
     scale = 10.0**digits
     return F.rint(x * F.lit(scale)) / F.lit(scale)
-
-
-def decimal_money(amount: Column | str, precision: int = 18) -> Column:
-    """Two-decimal amount as a decimal, so sums are exact."""
-    c = F.col(amount) if isinstance(amount, str) else amount
-    return c.cast(f"decimal({precision},2)")

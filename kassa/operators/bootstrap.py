@@ -28,9 +28,10 @@ def _draws(uniform: Column) -> Column:
 
 def redrawn_sums(units: DataFrame, unit: list[str], by: list[str], sums: list[str], redraws: int = REDRAWS, seed: int = 1) -> DataFrame:
     """Sums of ``sums`` per ``by`` in every redraw of the units (``redraw`` from 0); ``unit`` names a unit's columns."""
-    uniform = F.pmod(F.xxhash64(*unit, "redraw", F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
+    uniform = F.pmod(F.xxhash64("_unit", "redraw"), F.lit(1 << 40)) / float(1 << 40)
     drawn = (
-        units.select("*", F.explode(F.sequence(F.lit(0), F.lit(redraws - 1))).alias("redraw"))
+        units.select(*by, *sums, F.xxhash64(*unit, F.lit(seed)).alias("_unit"))
+        .select("*", F.explode(F.sequence(F.lit(0), F.lit(redraws - 1))).alias("redraw"))
         .withColumn("_uniform", uniform)
         .withColumn("_times", _draws(F.col("_uniform")))
         .where("_times > 0")

@@ -27,6 +27,7 @@ def running_sums(
     sums: dict[str, str],
     partition_by: list[str] | None = None,
     buckets: int | None = None,
+    totals: dict[str, str] | None = None,
 ) -> DataFrame:
     """Adds, for each ``out: col`` of ``sums``, the inclusive running sum of ``col``.
 
@@ -34,6 +35,7 @@ def running_sums(
     hold no nulls.  With ``partition_by`` the sums restart for each group; the
     group columns lead the sort key, so a large group still spans buckets.
     ``buckets`` fixes the number of buckets instead of leaving it to the session.
+    Each ``out: running`` of ``totals`` adds the final value of a running sum.
     """
     groups = list(partition_by or [])
     path = run_dir(df.sparkSession, "running-sums")
@@ -46,7 +48,12 @@ def running_sums(
     offsets = (
         rows.groupBy(*groups, _BUCKET)
         .agg(*[F.sum(c).alias(f"_total_{o}") for o, c in sums.items()])
-        .select(*groups, _BUCKET, *[F.coalesce(F.sum(f"_total_{o}").over(earlier), F.lit(0)).alias(f"_offset_{o}") for o in sums])
+        .select(
+            *groups,
+            _BUCKET,
+            *[F.coalesce(F.sum(f"_total_{o}").over(earlier), F.lit(0)).alias(f"_offset_{o}") for o in sums],
+            *[F.sum(f"_total_{o}").over(Window.partitionBy(*groups)).alias(f"_all_{out}") for out, o in (totals or {}).items()],
+        )
     )
     so_far = Window.partitionBy(*groups, _BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     within = rows.select("*", *[F.sum(c).over(so_far).alias(f"_within_{o}") for o, c in sums.items()])
@@ -54,4 +61,5 @@ def running_sums(
     return within.alias("a").join(offsets.alias("b"), same).select(
         *[F.col(f"a.`{c}`") for c in df.columns],
         *[(F.col(f"a._within_{o}") + F.col(f"b._offset_{o}")).alias(o) for o in sums],
+        *[F.col(f"b._all_{out}").alias(out) for out in totals or {}],
     )

@@ -177,26 +177,27 @@ def quantiles_from_counts(counts: DataFrame, value: str, count: str, levels: lis
     positions; one aggregate picks the two values around every level's
     position.  No group's values are held in one place.
     """
-    run = running_sums(counts, [F.col(value)], {"_to": count}, partition_by=by)
-    if by:
-        sizes = run.groupBy(*[F.col(b).alias(f"_{b}") for b in by]).agg(F.max("_to").alias("_n"))
-        run = run.join(sizes, [F.col(b).eqNullSafe(F.col(f"_{b}")) for b in by])
-    else:
-        run = run.withColumn("_n", run.agg(F.max("_to")).scalar())
-    picks = []
-    for i, p in enumerate(levels):
-        at = F.lit(float(p)) * (F.col("_n") - 1)
-        low, high = (
-            F.max(F.when((edge >= F.col("_to") - F.col(count)) & (edge < F.col("_to")), F.col(value).cast("double")))
-            for edge in (F.floor(at), F.ceil(at))
-        )
-        part = F.max(at - F.floor(at))
-        picked = F.when(part == 0, low).otherwise(low + (high - low) * part)
-        picks.append(F.struct(F.lit(float(p)).alias("level"), F.lit(i).alias("_li"), picked.alias("value")))
-    listed = run.groupBy(*by).agg(F.array(*picks).alias("_picks"))
+    picks = [F.struct(F.lit(float(p)).alias("level"), F.lit(i).alias("_li"), _picked(value, count, p).alias("value")) for i, p in enumerate(levels)]
+    listed = _placed(counts, value, count, by).groupBy(*by).agg(F.array(*picks).alias("_picks"))
     return listed.select(*by, F.inline("_picks")).filter(F.col("value").isNotNull())
 
 
+def _placed(counts: DataFrame, value: str, count: str, by: list[str]) -> DataFrame:
+    """Counts with the last position of each value, ``_to``, and the size of its group, ``_n``."""
+    return running_sums(counts, [F.col(value)], {"_to": count}, partition_by=by, totals={"_n": "_to"})
+
+
+def _picked(value: str, count: str, level: float) -> Column:
+    """Aggregate over ``_placed`` rows: the value at a level, interpolated between its neighbours."""
+    at = F.lit(float(level)) * (F.col("_n") - 1)
+    low, high = (
+        F.max(F.when((edge >= F.col("_to") - F.col(count)) & (edge < F.col("_to")), F.col(value).cast("double")))
+        for edge in (F.floor(at), F.ceil(at))
+    )
+    part = F.max(at - F.floor(at))
+    return F.when(part == 0, low).otherwise(low + (high - low) * part)
+
+
 def bin_width_rule(n: Column, value_range: Column, iqr: Column) -> Column:
     """Automatic bin width: min(max(Freedman-Diaconis, range / (2 sqrt n)), Sturges)."""
     nd = n.cast("double")
@@ -216,17 +217,25 @@ def histogram(df: DataFrame, value: str, by: list[str]) -> DataFrame:
     return histogram_from_counts(counts, value, "_c", by)
 
 
+def with_group(rows: DataFrame, groups: DataFrame, by: list[str], how: str = "inner") -> DataFrame:
+    """Rows with the other columns of their group, where a null key is a group like any other."""
+    groups = groups.withColumnsRenamed({b: f"_of_{b}" for b in by})
+    same = [F.col(b).eqNullSafe(F.col(f"_of_{b}")) for b in by]
+    return rows.join(groups, same, how).drop(*[f"_of_{b}" for b in by])
+
+
 def histogram_from_counts(counts: DataFrame, value: str, count: str, by: list[str]) -> DataFrame:
+    """The same from one row per (group, value) with its ``count``; groups may be null."""
     v = F.col(value).cast("double")
-    stats = counts.groupBy(*by).agg(
-        F.sum(count).alias("_n"),
+    placed = _placed(counts, value, count, by)
+    stats = placed.groupBy(*by).agg(
+        F.max("_n").alias("_size"),
         F.min(v).alias("_min"),
         F.max(v).alias("_max"),
+        (_picked(value, count, 0.75) - _picked(value, count, 0.25)).alias("_iqr"),
     )
-    quartiles = quantiles_from_counts(counts, value, count, [0.25, 0.75], by).groupBy(*by).agg((F.max("value") - F.min("value")).alias("_iqr"))
-    stats = stats.join(quartiles, by)
     rng = F.col("_max") - F.col("_min")
-    h = bin_width_rule(F.col("_n"), rng, F.col("_iqr"))
+    h = bin_width_rule(F.col("_size"), rng, F.col("_iqr"))
     k = F.when(rng == 0, F.lit(1)).otherwise(F.greatest(F.lit(1), F.ceil(rng / h))).cast("int")
     stats = stats.withColumn("_k", k).withColumn("_w", rng / F.col("_k"))
 
@@ -235,7 +244,7 @@ def histogram_from_counts(counts: DataFrame, value: str, count: str, by: list[st
 
     raw = F.floor((v - F.col("_min")) / F.col("_w")).cast("int") + 1
     first = F.when(F.col("_w") == 0, F.lit(1)).otherwise(F.least(F.greatest(raw, F.lit(1)), F.col("_k")))
-    assigned = counts.join(stats, by).withColumn("_b0", first)
+    assigned = with_group(placed, stats, by).withColumn("_b0", first)
     fix = (
         F.when((F.col("_b0") > 1) & (v < lo(F.col("_b0"))), F.col("_b0") - 1)
         .when((F.col("_b0") < F.col("_k")) & (v >= lo(F.col("_b0") + 1)), F.col("_b0") + 1)
@@ -244,7 +253,7 @@ def histogram_from_counts(counts: DataFrame, value: str, count: str, by: list[st
     filled = assigned.groupBy(*by, fix.alias("bin")).agg(F.sum(count).alias("count"))
     bins = stats.select(*by, "_min", "_max", "_k", "_w", F.explode(F.sequence(F.lit(1), F.col("_k"))).alias("bin"))
     hi = F.when(F.col("bin") == F.col("_k"), F.col("_max")).otherwise(F.col("_min") + F.col("bin") * F.col("_w"))
-    return bins.join(filled, [*by, "bin"], "left").select(
+    return with_group(bins, filled, [*by, "bin"], "left").select(
         *by,
         F.col("bin").cast("int").alias("bin"),
         lo(F.col("bin")).alias("lo"),

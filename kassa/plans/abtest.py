@@ -105,19 +105,22 @@ def mann_whitney(clean: DataFrame, alpha: float = 0.05) -> DataFrame:
     )
 
 
-def _tests_by(clean: DataFrame, by: list[str], alpha: float) -> DataFrame:
-    t = stats.pooled_t(stats.arm_moments(clean, "sum_pay", "id_group", by), alpha)
-    u = stats.mann_whitney(clean, "sum_pay", "id_group", by, alpha).select(*by, "u1", "u_pvalue", "u_significant")
-    if by:
-        return t.join(u, by, "left")
-    # Ungrouped, both sides are one row: the U test joins as a scalar.
-    one = u.select(F.struct("u1", "u_pvalue", "u_significant")).scalar()
-    return t.withColumn("_u", one).select(*t.columns, "_u.*")
+def _and_overall(rows: DataFrame) -> DataFrame:
+    """Every row once for its outlet and once for all outlets together, whose ``id_point`` is null."""
+    points = F.explode(F.array("id_point", F.lit(None).cast("long")))
+    return rows.select(points.alias("id_point"), *[c for c in rows.columns if c != "id_point"])
+
+
+def _tests_by_outlet(rows: DataFrame, alpha: float) -> DataFrame:
+    by = ["id_point"]
+    t = stats.pooled_t(stats.arm_moments(rows, "sum_pay", "id_group", by), alpha)
+    u = stats.mann_whitney(rows, "sum_pay", "id_group", by, alpha).select(*by, "u1", "u_pvalue", "u_significant")
+    return stats.with_group(t, u, by, "left")
 
 
 def stratified_tests(clean: DataFrame, alpha: float = 0.05) -> DataFrame:
     """The t-test and Mann-Whitney test for every outlet."""
-    return _tests_by(clean, ["id_point"], alpha).select(
+    return _tests_by_outlet(clean, alpha).select(
         "id_point", F.col("n1").alias("n_control"), F.col("n2").alias("n_test"), "t_stat", "t_pvalue", "u1", "u_pvalue"
     )
 
@@ -139,26 +142,9 @@ REPORT_COLUMNS = [
 
 def ab_report(df: DataFrame, upper: float = UPPER, excluded=EXCLUDED_OUTLETS, alpha: float = 0.05) -> DataFrame:
     """Verdicts overall (``id_point`` null) and per outlet."""
-    clean = clean_ab_payments(df, upper, excluded)
-
-    def shape(x: DataFrame, point) -> DataFrame:
-        return x.select(
-            point.cast("long").alias("id_point"),
-            F.col("n1").alias("n_control"),
-            F.col("n2").alias("n_test"),
-            F.col("m1").alias("mean_control"),
-            F.col("m2").alias("mean_test"),
-            "t_stat",
-            "t_pvalue",
-            "t_significant",
-            "u1",
-            "u_pvalue",
-            "u_significant",
-        )
-
-    overall = shape(_tests_by(clean, [], alpha), F.lit(None))
-    per = shape(_tests_by(clean, ["id_point"], alpha), F.col("id_point"))
-    return overall.unionByName(per)
+    rows = _and_overall(clean_ab_payments(df, upper, excluded))
+    names = {"n1": "n_control", "n2": "n_test", "m1": "mean_control", "m2": "mean_test"}
+    return _tests_by_outlet(rows, alpha).withColumnsRenamed(names).select(*REPORT_COLUMNS)
 
 
 def promo_effect_interval(clean: DataFrame, redraws: int = REDRAWS) -> DataFrame:
@@ -259,14 +245,8 @@ def outlet_payment_histograms(clean: DataFrame) -> DataFrame:
 
 def tenure_histogram(clean: DataFrame, tenures=TENURES) -> DataFrame:
     """Histogram of tenure per arm over all outlets (``id_point`` null) and per (outlet, arm)."""
-    rows = _arms(clean).filter(F.col("months_reg").isin(*tenures))
-    counts = rows.groupBy("id_point", "id_group", "months_reg").agg(F.count("*").alias("_c"))
-    per = stats.histogram_from_counts(counts, "months_reg", "_c", ["id_point", "id_group"])
-    overall_counts = counts.groupBy("id_group", "months_reg").agg(F.sum("_c").alias("_c"))
-    overall = stats.histogram_from_counts(overall_counts, "months_reg", "_c", ["id_group"]).select(
-        F.lit(None).cast("long").alias("id_point"), "*"
-    )
-    return overall.unionByName(per)
+    rows = _and_overall(_arms(clean).filter(F.col("months_reg").isin(*tenures)))
+    return stats.histogram(rows, "months_reg", ["id_point", "id_group"])
 
 
 def tenure_counts(clean: DataFrame) -> DataFrame:
@@ -443,12 +423,12 @@ def mean_check_by_tenure_job(spark: SparkSession, root: str) -> DataFrame:
     return mean_check_by_tenure(_clean(spark, root))
 
 
-def null_profile_job(spark: SparkSession, root: str) -> DataFrame:
-    return null_profile(_raw(spark, root))
+def null_profile_job(spark: SparkSession, root: str, table: str = "ab_payments") -> DataFrame:
+    return null_profile(read_table(prepare(spark), root, table))
 
 
-def describe_numeric_job(spark: SparkSession, root: str) -> DataFrame:
-    return describe_numeric(_raw(spark, root))
+def describe_numeric_job(spark: SparkSession, root: str, table: str = "ab_payments") -> DataFrame:
+    return describe_numeric(read_table(prepare(spark), root, table))
 
 
 def non_null_by_arm_job(spark: SparkSession, root: str) -> DataFrame:

@@ -66,7 +66,7 @@ def effective_addresses(history: DataFrame) -> DataFrame:
     the one with the latest ``valid_from`` (then the larger address) wins.
     The history is a small dimension, so all of this is cheap.
     """
-    h = history.select("outlet_id", F.trim("address").alias("address"), "valid_from", "valid_to").distinct()
+    h = history.select("outlet_id", F.btrim("address", F.lit(" \t\n\r\f\v")).alias("address"), "valid_from", "valid_to").distinct()
     points = h.select("outlet_id", F.col("valid_from").alias("p")).unionByName(
         h.filter(F.col("valid_to").isNotNull()).select("outlet_id", F.col("valid_to").alias("p"))
     ).distinct()

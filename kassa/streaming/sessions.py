@@ -32,20 +32,23 @@ def _micros(c: Column) -> Column:
 
 def _day_runs(gap: int, order: list[str]):
     """Take new attempts of a learner's day into its state and return all runs of that day."""
+    columns = [c.split()[0] for c in RUNS.split(", ")]
 
     def update(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        known = pd.DataFrame(dict(zip(("created", "pulled", "kind"), state.get if state.exists else ((), (), ()))), dtype="int64")
-        arrived = pd.concat(list(parts)).sort_values(order)[["created", "pulled", "kind"]]
-        # Of copies from one pull, those of an earlier batch stand first.
-        rows = pd.concat([known, arrived]).sort_values(["created", "pulled"], kind="stable").drop_duplicates("created")
-        state.update(tuple(rows[c].tolist() for c in ("created", "pulled", "kind")))
-        run = (rows["created"].diff() > gap).cumsum()
-        runs = rows.assign(submits=rows["kind"] > 0, correct=rows["kind"] > 1).groupby(run.to_numpy()).agg(
-            run_start=("created", "min"), run_end=("created", "max"), attempts=("created", "size"), submits=("submits", "sum"), correct=("correct", "sum")
-        )
-        runs.insert(0, "user_id", key[0])
-        runs.insert(1, "day", key[1])
-        yield runs
+        known = {created: (pulled, kind) for created, pulled, kind in zip(*state.get)} if state.exists else {}
+        arrived = [row for part in parts for row in zip(*(part[c].tolist() for c in (*order, "created", "pulled", "kind")))]
+        for *_, created, pulled, kind in sorted(arrived):
+            if created not in known or pulled < known[created][0]:
+                known[created] = (pulled, kind)
+        moments = sorted(known)
+        state.update((moments, [known[m][0] for m in moments], [known[m][1] for m in moments]))
+        runs: list[list] = []
+        for moment in moments:
+            if not runs or moment - runs[-1][3] > gap:
+                runs.append([*key, moment, moment, 0, 0, 0])
+            kind = known[moment][1]
+            runs[-1][3:] = [moment, runs[-1][4] + 1, runs[-1][5] + (kind > 0), runs[-1][6] + (kind > 1)]
+        yield pd.DataFrame(runs, columns=columns)
 
     return update
 
