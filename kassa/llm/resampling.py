@@ -5,10 +5,11 @@ of all raw text.  The ratio of a document's likelihoods is its importance, and
 the documents are sampled without replacement by it: a Gumbel draw is added to
 each log ratio and the largest sums are taken.
 
-The n-grams are of the forms of tokens rather than of their letters: lower,
-title or upper case, digits, a repeat of the token before, or the sign itself.
-They tell prose from tables, shouting, strings of signs and loops in any
-language, and few forms cover a large corpus.
+There are two kinds of n-grams.  Words tell what a text is about.  Runs of three
+token forms (lower, title or upper case, digits, a repeat of the token before,
+or the sign itself) tell prose from tables, shouting, strings of signs and loops
+in any language.  A small target lacks most words of a large corpus, so its word
+model starts from that of the raw text.
 """
 
 from __future__ import annotations
@@ -31,7 +32,8 @@ from kassa.session import read_table
 TOKENS = regex.compile(r"\p{L}+|\p{N}+|[^\s\p{L}\p{N}]+")
 BUCKETS = 10_000
 SMOOTHING = 0.5
-UNLIKE_TARGET = -8.0
+# Raw words that the target's word model starts from.
+PRIOR = 1_000_000
 
 
 def form(token: str) -> str:
@@ -42,13 +44,18 @@ def form(token: str) -> str:
 
 
 def hashed_ngrams(text: str, order: int = 3) -> dict[int, int]:
-    """Counts of the hashed n-grams of token forms in a text; a short text is one n-gram."""
+    """Counts of a text's hashed n-grams: token forms in the first ``BUCKETS`` buckets, words in the others.
+
+    A text with fewer tokens than ``order`` has one n-gram of forms.
+    """
     tokens = TOKENS.findall(text)
     forms = ["=" if t == before else form(t) for t, before in zip(tokens, chain([None], tokens))]
     grams = Counter(zip(*(forms[i:] for i in range(order))) if len(forms) >= order else [tuple(forms)] if forms else [])
     counts: dict[int, int] = {}
-    for gram, n in grams.items():
-        bucket = crc32(" ".join(gram).encode()) % BUCKETS
+    for bucket, n in chain(
+        ((crc32(" ".join(gram).encode()) % BUCKETS, n) for gram, n in grams.items()),
+        ((BUCKETS + crc32(word.encode()) % BUCKETS, n) for word, n in Counter(map(str.lower, tokens)).items()),
+    ):
         counts[bucket] = counts.get(bucket, 0) + n
     return counts
 
@@ -65,59 +72,59 @@ def ngram_counts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(id_col).alias("id"), count(F.coalesce(F.col(text_col), F.lit(""))).alias("ngrams")).select("id", "ngrams.*")
 
 
-def log_model(rows: DataFrame) -> np.ndarray | None:
-    """Smoothed log probability of every bucket, or None without any n-gram.
-
-    The counts are added up by Spark; one number per bucket reaches the driver.
-    """
+def total_counts(rows: DataFrame) -> np.ndarray:
+    """All n-grams by bucket.  Spark adds them up; one number per bucket reaches the driver."""
     summed = rows.select(F.explode(F.arrays_zip("buckets", "counts")).alias("n")).groupBy("n.buckets").agg(F.sum("n.counts").alias("n"))
-    counts = np.full(BUCKETS, SMOOTHING)
+    counts = np.zeros(2 * BUCKETS)
     for bucket, n in summed.collect():
-        counts[bucket] += n
-    return None if counts.max() == SMOOTHING else np.log(counts / counts.sum())
-
-
-def resampled(
-    docs: DataFrame,
-    target_ids: DataFrame,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    unlike_target: float = UNLIKE_TARGET,
-    seed: int = 7,
-) -> DataFrame:
-    """Sample the documents that read like those named in ``target_ids`` (one column of ids).
-
-    As many are kept as have a log ratio above ``unlike_target``: the rest is
-    explained e^8 times better by the raw text than by the target.  Which ones
-    are kept is decided by Gumbel top-k over all documents, so only documents
-    near that edge are left to chance.  The same rows give the same sample.
-
-    Returns ``id_col``, ``log_ratio``, ``kept``.  Texts without tokens have
-    ratio 0 and are kept; without target text every ratio is 0 and all are
-    kept.  Repeated rows share ratio and draw.
+        counts[bucket] = n
+    return counts
+
+
+def log_ratios(target: np.ndarray, raw: np.ndarray) -> np.ndarray:
+    """Log ratio of every bucket's probability in the target's models and in those of the raw text; 0 without a target."""
+    ratios = np.zeros(2 * BUCKETS)
+    for part, prior in ((slice(BUCKETS), 0), (slice(BUCKETS, None), PRIOR)):
+        if target[part].any():
+            common = (raw[part] + SMOOTHING) / (raw[part] + SMOOTHING).sum()
+            wanted = target[part] + SMOOTHING + prior * common
+            ratios[part] = np.log(wanted / wanted.sum()) - np.log(common)
+    return ratios
+
+
+def resampled(docs: DataFrame, target_ids: DataFrame, share: float, id_col: str = "doc_id", text_col: str = "text", seed: int = 7) -> DataFrame:
+    """Sample a ``share`` of the documents, those that read like the ones named in ``target_ids`` (one column of ids).
+
+    A Gumbel draw, made from the id, is added to each log ratio, and the largest
+    sums are taken.  That draws without replacement by likelihood ratio: clear
+    cases are certain, and chance decides between documents that are about as
+    likely.  The same rows give the same sample.
+
+    Returns ``id_col``, ``log_ratio``, ``kept``.  Texts without tokens have ratio
+    0, as have all texts without a target.  Repeated rows share ratio and draw.
     """
     rows = staged(ngram_counts(docs, id_col, text_col), "ngrams")
     wanted = target_ids.select(F.col(target_ids.columns[0]).alias("id")).distinct()
-    target, raw = log_model(rows.join(wanted, "id", "left_semi")), log_model(rows)
-    weights = np.zeros(BUCKETS) if target is None else target - raw
+    weights = log_ratios(total_counts(rows.join(wanted, "id", "left_semi")), total_counts(rows))
 
     @F.pandas_udf("double")
     def ratio(buckets: pd.Series, counts: pd.Series) -> pd.Series:
         return pd.Series([float(weights[np.asarray(b, int)] @ np.asarray(c, float)) for b, c in zip(buckets, counts)], dtype="float64")
 
     uniform = (F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    scored = staged(
-        rows.select("id", ratio("buckets", "counts").alias("log_ratio"), F.lit(1).alias("one")).withColumn(
-            "drawn", F.col("log_ratio") - F.log(-F.log(uniform))
-        ),
-        "ratios",
-    )
-    k = scored.where(F.col("log_ratio") > unlike_target).count()
+    scored = rows.select("id", ratio("buckets", "counts").alias("log_ratio"), F.lit(1).alias("one"))
+    scored = staged(scored.withColumn("drawn", F.col("log_ratio") - F.log(-F.log(uniform))), "ratios")
+    size = round(share * scored.count())
     placed = running_sums(scored, [-F.col("drawn"), F.coalesce("id", F.lit(-1))], {"place": "one"})
-    return placed.select(F.col("id").alias(id_col), "log_ratio", (F.col("place") <= k).alias("kept"))
+    return placed.select(F.col("id").alias(id_col), "log_ratio", (F.col("place") <= size).alias("kept"))
+
+
+def resampled_to_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Sample towards documents labelled as good (``quality`` 1), as large a share as they have of all labels."""
+    share = labels.where("quality in (0, 1)").agg(F.avg("quality")).first()[0]
+    return resampled(docs, labels.where("quality = 1").select("doc_id"), 1.0 if share is None else share)
 
 
 def resampled_job(spark: SparkSession, root: str) -> DataFrame:
     """Sample all documents towards those labelled as good."""
-    good = read_table(spark, root, "labels").where("quality = 1").select("doc_id")
-    return resampled(read_table(spark, root, "documents"), good)
+    return resampled_to_good(read_table(spark, root, "documents"), read_table(spark, root, "labels"))

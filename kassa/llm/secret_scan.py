@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 from zlib import crc32
 
 import pandas as pd
@@ -19,11 +20,14 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kassa.llm.staging import staged
+
 CANDIDATE = regex.compile(r"[A-Za-z0-9+/_=-]{16,}")
 WORD = regex.compile(r"\w+")
 DICTIONARY = 20_000
 NEAR = 80
 BUCKETS = 24
+SAMPLE = 20_000
 
 
 def dictionary(docs: DataFrame, text_col: str = "text", size: int = DICTIONARY) -> dict[str, int]:
@@ -100,13 +104,15 @@ def secrets(
     path_col: str = "source",
     least: float = 0.5,
     examples: DataFrame | None = None,
+    sample: int = SAMPLE,
 ) -> DataFrame:
     """Candidates that the forest takes for secrets, in all texts.
 
     ``labelled`` has findings of these texts judged before: ``id_col``,
     ``start``, ``end`` and ``is_secret`` (0 or 1).  If they were found in other
     texts, those are ``examples``, with the same columns as ``docs``; examples
-    are learned from and not searched.  Returns ``id_col``,
+    are learned from and not searched.  At most ``sample`` findings of each kind,
+    picked by a hash, train the forest; each stands for those left out.  Returns ``id_col``,
     ``start``, ``end`` and ``score``, the forest's share of votes.  With
     findings of one kind only there is nothing to tell apart: every candidate
     is returned with score 1 if they are secrets or there are none, and nothing
@@ -114,15 +120,21 @@ def secrets(
     """
     words = dictionary(docs, text_col)
     found = candidates(docs, words, id_col, text_col, path_col)
-    learned = found if examples is None else candidates(examples, words, id_col, text_col, path_col)
-    judged = labelled.where("is_secret in (0, 1)").select(id_col, "start", "end", "is_secret").dropDuplicates([id_col, "start", "end"])
-    known = learned.join(judged, [id_col, "start", "end"]).select(array_to_vector("clues").alias("features"), F.col("is_secret").cast("double").alias("label"))
+    finding = [id_col, "start", "end"]
+    judged = staged(labelled.where("is_secret in (0, 1)").select(*finding, "is_secret").dropDuplicates(finding), "findings")
+    sizes = dict(judged.groupBy("is_secret").count().collect())
+    some = [judged.where(F.col("is_secret") == k).orderBy(F.xxhash64(*finding)).limit(sample).withColumn("weight", F.lit(max(1.0, n / sample))) for k, n in sizes.items()]
+    picked = staged(reduce(DataFrame.unionByName, some, judged.where("false").withColumn("weight", F.lit(1.0))), "picked-findings")
+    # At most two samples of ids, so they can be broadcast.
+    texts = (docs if examples is None else examples).join(F.broadcast(picked.select(id_col).distinct()), id_col, "left_semi")
+    learned = candidates(texts, words, id_col, text_col, path_col).join(F.broadcast(picked), finding)
+    known = learned.select(array_to_vector("clues").alias("features"), F.col("is_secret").cast("double").alias("label"), "weight")
     known = known.cache()
     try:
         kinds = {r.label for r in known.select("label").distinct().collect()}
         if len(kinds) < 2:
             return found.where(F.lit(kinds != {0.0})).select(id_col, "start", "end", F.lit(1.0).alias("score"))
-        forest = RandomForestClassifier(numTrees=40, maxDepth=8, featureSubsetStrategy="onethird", seed=5).fit(known)
+        forest = RandomForestClassifier(weightCol="weight", numTrees=40, maxDepth=8, featureSubsetStrategy="onethird", seed=5).fit(known)
     finally:
         known.unpersist()
     scored = forest.transform(found.withColumn("features", array_to_vector("clues")))

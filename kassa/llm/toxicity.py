@@ -26,7 +26,6 @@ from kassa.session import read_table
 
 WORDS = regex.compile(r"\p{L}+")
 SAMPLE = 1500
-LONGEST = 50_000
 TOXIC_FROM = 0.7
 
 
@@ -145,8 +144,8 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     """Fit a model to labelled documents; ``labels`` has ``id_col`` and ``toxic`` (0 or 1).
 
     At most ``sample`` labels of each kind are used, picked by a hash of the id,
-    and of their texts those up to 50,000 characters.  That bounds what the
-    driver receives; each text stands for as many labels as were left out.
+    with their whole texts.  That bounds what the driver receives; each text
+    stands for as many labels as were left out.
     """
     known = labels.where("toxic in (0, 1)").select(id_col, "toxic").distinct()
     sizes = Counter(dict(known.groupBy("toxic").count().collect()))
@@ -155,7 +154,7 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     rows = (
         docs.select(id_col, F.col(text_col).alias("text"))
         .join(F.broadcast(picked), id_col)
-        .where(F.length("text") <= LONGEST)
+        .where("text is not null")
         .select("text", "toxic", id_col)
         .toPandas()
         .sort_values(id_col, kind="stable")

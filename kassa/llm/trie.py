@@ -177,17 +177,27 @@ def _nodes(pieces: DataFrame, full: int) -> DataFrame:
 
 
 def _join_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One digest of the ids that arrive, in order, for each name."""
+    """The ids that arrive for each name, in order, as one text per batch."""
+    for batch in batches:
+        joined: dict[bytes, list[int]] = defaultdict(list)
+        for name, conv in zip(batch.column("ending").to_pylist(), batch.column("conv_id").to_pylist()):
+            joined[name].append(conv)
+        columns = [pa.array([*joined], pa.binary()), pa.array([c[0] for c in joined.values()], pa.int64()), pa.array([",".join(map(str, c)) for c in joined.values()], pa.string())]
+        yield pa.RecordBatch.from_arrays(columns, ["ending", "first", "ids"])
+
+
+def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One digest of all texts of a name, joined by commas as they arrive."""
     names, current, digest = ["ending", "ends_sha256"], None, None
     for batch in batches:
         done = []
-        for name, conv in zip(batch.column("ending").to_pylist(), batch.column("conv_id").to_pylist()):
+        for name, ids in zip(batch.column("ending").to_pylist(), batch.column("ids").to_pylist()):
             if name == current:
-                digest.update(f",{conv}".encode())
+                digest.update(f",{ids}".encode())
                 continue
             if digest:
                 done.append((current, digest.hexdigest()))
-            current, digest = name, sha256(str(conv).encode())
+            current, digest = name, sha256(ids.encode())
         yield pa.RecordBatch.from_arrays([pa.array([n for n, _ in done], pa.binary()), pa.array([d for _, d in done], pa.string())], names)
     if digest:
         yield pa.RecordBatch.from_arrays([pa.array([current], pa.binary()), pa.array([digest.hexdigest()])], names)
@@ -225,7 +235,10 @@ def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None,
     )
     nodes = _nodes(pieces.join(weights, "conv_id"), full)
 
-    ending = ends.select("ending", "conv_id").repartition("ending").sortWithinPartitions("ending", "conv_id").mapInArrow(_join_ids, "ending binary, ends_sha256 string")
+    # Ranges spread an ending that many conversations share; only its joined ids meet in one task.
+    ranges = ends.select("ending", "conv_id").repartitionByRange("ending", "conv_id").sortWithinPartitions("ending", "conv_id")
+    joined = ranges.mapInArrow(_join_ids, "ending binary, first long, ids string")
+    ending = joined.repartition("ending").sortWithinPartitions("ending", "first").mapInArrow(_digest, "ending binary, ends_sha256 string")
     parents = first.select(F.col("name").alias("above"), F.col("conv_id").alias("parent_conv_id"))
     return (
         nodes.join(children, "name", "left")

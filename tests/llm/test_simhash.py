@@ -8,7 +8,7 @@ import re
 import xxhash
 
 from kassa.llm.components import components
-from kassa.llm.simhash import fingerprint, near_groups, near_pairs
+from kassa.llm.simhash import fingerprint, near_components, near_groups, near_pairs
 
 
 def plain_fingerprint(text: str) -> int:
@@ -65,3 +65,16 @@ def test_groups_of_documents(documents):
     )
     assert all(r.fingerprint == "0" * 16 for r in got if r.doc_id in (5, 6))
     assert near_groups(documents()).count() == 0
+
+
+def test_dense_groups_lose_no_link(spark):
+    """Components over groups linked through one member first equal those over all pairs."""
+    draw = random.Random(9)
+    prints = {draw.getrandbits(64) for _ in range(5)}
+    for _ in range(250):
+        prints.add(draw.choice(sorted(prints)) ^ sum(1 << b for b in draw.sample(range(64), draw.randrange(1, 5))))
+    prints = sorted(prints, key=lambda p: p % 1009)
+    pairs = [(i, j) for i, p in enumerate(prints) for j, q in enumerate(prints) if i < j and (p ^ q).bit_count() <= 3]
+    rows = [(i, p - (1 << 64) if p >> 63 else p) for i, p in enumerate(prints)]
+    got = {r.node: r.component for r in near_components(spark.createDataFrame(rows, "id long, fingerprint long")).collect()}
+    assert got == brute_components(pairs, range(len(prints)))
