@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from kassa.llm.bpe import encoded
 from kassa.llm.exact_dedup import exact_groups
 from kassa.llm.mixing import mixed
-from kassa.llm.resampling import resampled
+from kassa.llm.resampling import resampled_to_good
 from kassa.llm.simhash import near_groups
 from kassa.llm.staging import staged
 from kassa.session import read_table
@@ -32,8 +32,7 @@ def _without(docs: DataFrame, removed: DataFrame) -> DataFrame:
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that read like those labelled as good."""
-    good = read_table(spark, sf_dir, "labels").where("quality = 1").select("doc_id")
-    return _without(docs, resampled(docs, good).where("not kept"))
+    return _without(docs, resampled_to_good(docs, read_table(spark, sf_dir, "labels")).where("not kept"))
 
 
 def exact_copies_removed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
