@@ -34,6 +34,8 @@ BUCKETS = 10_000
 SMOOTHING = 0.5
 # Raw words that the target's word model starts from.
 PRIOR = 1_000_000
+# Most documents that the target's models are fitted to.
+TARGET = 100_000
 
 
 def form(token: str) -> str:
@@ -92,7 +94,9 @@ def log_ratios(target: np.ndarray, raw: np.ndarray) -> np.ndarray:
     return ratios
 
 
-def resampled(docs: DataFrame, target_ids: DataFrame, share: float, id_col: str = "doc_id", text_col: str = "text", seed: int = 7) -> DataFrame:
+def resampled(
+    docs: DataFrame, target_ids: DataFrame, share: float, id_col: str = "doc_id", text_col: str = "text", seed: int = 7, most_targets: int = TARGET
+) -> DataFrame:
     """Sample a ``share`` of the documents, those that read like the ones named in ``target_ids`` (one column of ids).
 
     A Gumbel draw, made from the id, is added to each log ratio, and the largest
@@ -100,12 +104,17 @@ def resampled(docs: DataFrame, target_ids: DataFrame, share: float, id_col: str
     cases are certain, and chance decides between documents that are about as
     likely.  The same rows give the same sample.
 
+    The target's models are fitted to at most ``most_targets`` of its documents,
+    picked by a hash of their ids; the raw models cover all documents.
+
     Returns ``id_col``, ``log_ratio``, ``kept``.  Texts without tokens have ratio
     0, as have all texts without a target.  Repeated rows share ratio and draw.
     """
     rows = staged(ngram_counts(docs, id_col, text_col), "ngrams")
     wanted = target_ids.select(F.col(target_ids.columns[0]).alias("id")).distinct()
-    weights = log_ratios(total_counts(rows.join(wanted, "id", "left_semi")), total_counts(rows))
+    # Bounded, so it can be broadcast, and the documents' n-grams stay where they are.
+    fitted = F.broadcast(wanted.orderBy(F.xxhash64("id"), "id").limit(most_targets))
+    weights = log_ratios(total_counts(rows.join(fitted, "id", "left_semi")), total_counts(rows))
 
     @F.pandas_udf("double")
     def ratio(buckets: pd.Series, counts: pd.Series) -> pd.Series:
