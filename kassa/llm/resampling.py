@@ -68,8 +68,9 @@ def ngram_counts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     @F.pandas_udf("buckets array<int>, counts array<int>")
     def count(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in texts:
-            found = [hashed_ngrams(t) for t in batch]
-            yield pd.DataFrame({"buckets": [[*c] for c in found], "counts": [[*c.values()] for c in found]})
+            # Arrays take a tenth of the memory of the dictionaries they come from.
+            found = [np.array([[*c], [*c.values()]], np.int32) for c in map(hashed_ngrams, batch)]
+            yield pd.DataFrame({"buckets": [c[0] for c in found], "counts": [c[1] for c in found]})
 
     return docs.select(F.col(id_col).alias("id"), count(F.coalesce(F.col(text_col), F.lit(""))).alias("ngrams")).select("id", "ngrams.*")
 
