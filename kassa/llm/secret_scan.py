@@ -15,12 +15,13 @@ from zlib import crc32
 
 import pandas as pd
 import regex
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kassa.llm.staging import staged
+from kassa.session import run_dir
 
 CANDIDATE = regex.compile(r"[A-Za-z0-9+/_=-]{16,}")
 WORD = regex.compile(r"\w+")
@@ -135,6 +136,11 @@ def secrets(
         if len(kinds) < 2:
             return found.where(F.lit(kinds != {0.0})).select(id_col, "start", "end", F.lit(1.0).alias("score"))
         forest = RandomForestClassifier(weightCol="weight", numTrees=40, maxDepth=8, featureSubsetStrategy="onethird", seed=5).fit(known)
+        # A model fresh from training refers to its session, which cannot be sent to tasks
+        # once it has observed a query.  A stored model does not.
+        path = run_dir(docs.sparkSession, "forest")
+        forest.save(path)
+        forest = RandomForestClassificationModel.load(path)
     finally:
         known.unpersist()
     scored = forest.transform(found.withColumn("features", array_to_vector("clues")))

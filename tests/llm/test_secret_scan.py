@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
+
 from kassa.llm.secret_scan import CANDIDATE, secrets
 
 LABELS = "doc_id long, start int, end int, is_secret int"
@@ -22,6 +25,14 @@ def test_false_findings_are_removed(spark, documents):
     assert got == {i for i in range(240) if i % 3 == 0}
 
 
+def test_after_an_observed_query(spark, documents):
+    """A session that has observed a query can still send the forest to its tasks."""
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get["n"] == 3
+    test_false_findings_are_removed(spark, documents)
+
+
 def test_without_both_kinds_of_labels(spark, documents):
     docs, text = documents((1, f"key {fake(1)}"), (1, f"key {fake(1)}"), (2, "plain")), f"key {fake(1)}"
     none = spark.createDataFrame([], LABELS)
