@@ -5,6 +5,10 @@ under up to four.  A query reads the lists whose centroids are not much farther
 from it than the nearest one, and further lists while these hold too few vectors.
 Vectors find their lists in a graph of the centroids that fits in memory; the
 far fewer queries are compared with every centroid, so that they miss none.  The centroids are fitted to a bounded sample, every vector is indexed.
+
+Memory bounds the number of lists, so those of a large table are crowded.  A
+crowded list is divided by centroids of its own, in the same way, which keeps
+what a query reads at one size while the table grows.
 """
 
 from __future__ import annotations
@@ -24,11 +28,14 @@ from kassa.session import read_table
 SAMPLE = 20_000
 ROWS_PER_LIST = 500
 MOST_LISTS = 4096
+CROWDED = 4000
 COPIES = 4
 COPY_REACH = 1.15
 QUERY_REACH = 1.22
 CELL_ROWS = 20_000
 CELL_QUERIES = 2_000
+NAMES = ["list", "part", "home", "distance", "id", "vector"]
+Lists = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -64,49 +71,114 @@ def fit(rows: DataFrame, sample: int = SAMPLE) -> CentroidGraph | None:
     return CentroidGraph(balanced_centroids(distinct, count))
 
 
-def _listed(rows: DataFrame, lists: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-    """Each vector with all its lists, of which the nearest is marked ``home``.
+def _schema(rows: DataFrame) -> str:
+    return f"list int, part int, home boolean, distance double, id long, vector {rows.schema['vector'].dataType.simpleString()}"
 
-    ``lists`` gives the lists for unit vectors, nearest first, and which of them to take.
-    """
+
+def _near(graph: CentroidGraph, vectors: np.ndarray) -> Lists:
+    """For unit vectors to index: lists, nearest first, their distances, and which to take, ``COPIES`` at most."""
+    found, distance = graph.search(vectors, 32, COPY_REACH)
+    return found, distance, (distance <= COPY_REACH * distance[:, :1] + 1e-9) & (np.arange(found.shape[1]) < COPIES)
+
+
+def _readable(graph: CentroidGraph, homes: np.ndarray, k: int, vectors: np.ndarray) -> Lists:
+    """For unit queries: lists, their distances, and which to read: those within reach, and more until they hold ``k`` other vectors."""
+    found, distance = graph.ranked(vectors)
+    # Every vector has one home, so homes count no vector twice; one of them is the query's own.
+    nearer = np.cumsum(homes[found], 1) - homes[found]
+    return found, distance, (distance <= QUERY_REACH * distance[:, :1] + 1e-9) | (nearer < k + 1)
+
+
+def _under(rows: pa.RecordBatch, lists: Lists) -> tuple[pa.RecordBatch, pa.Array, np.ndarray, pa.Array]:
+    """A row for each list taken, with the list, whether it is the nearest, and its distance."""
+    found, distance, taken = lists
+    row, at = np.nonzero(taken)
+    return rows.take(pa.array(row)), pa.array(found[row, at].astype(np.int32)), at == 0, pa.array(distance[row, at])
+
+
+def _listed(rows: DataFrame, lists: Callable[[np.ndarray], Lists]) -> DataFrame:
+    """Each vector with all its lists, of which the nearest is marked ``home``."""
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
-                found, taken = lists(_unit(_matrix(part.column("vector"))))
-                row, at = np.nonzero(taken)
-                rows = part.take(pa.array(row))
-                columns = [pa.array(found[row, at].astype(np.int32)), pa.array(at == 0), rows.column("id"), rows.column("vector")]
-                yield pa.RecordBatch.from_arrays(columns, ["list", "home", "id", "vector"])
+                some = batch.slice(start, 500)
+                kept, found, nearest, distance = _under(some, lists(_unit(_matrix(some.column("vector")))))
+                whole = pa.array(np.zeros(len(found), np.int32))
+                yield pa.RecordBatch.from_arrays([found, whole, pa.array(nearest), distance, kept.column("id"), kept.column("vector")], NAMES)
 
-    kind = rows.schema["vector"].dataType.simpleString()
-    return rows.mapInArrow(assign, f"list int, home boolean, id long, vector {kind}")
+    return rows.mapInArrow(assign, _schema(rows))
 
 
-def _postings(rows: DataFrame, graph) -> DataFrame:
-    """Each vector under its nearest list and others about as near, ``COPIES`` at most."""
+def _part_centers(index: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Centroids of the parts of each crowded list, fitted to a sample of it: ``list``, ``part`` and ``center``."""
+    count = F.least(F.lit(MOST_LISTS), F.ceil(F.col("homes") / ROWS_PER_LIST)).cast("int")
+    rows = index.where("home").join(F.broadcast(crowded.withColumn("parts", count)), "list")
+    # About 16 vectors for each part, at least 32 in all or the whole list.
+    sample = rows.where(F.pmod(F.xxhash64("id"), "homes") < F.least(F.lit(SAMPLE), 16 * F.col("parts")))
 
-    def lists(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        found, distance = graph.value.search(vectors, 32, COPY_REACH)
-        return found, (distance <= COPY_REACH * distance[:, :1] + 1e-9) & (np.arange(found.shape[1]) < COPIES)
+    def centers(table: pa.Table) -> pa.Table:
+        distinct = np.unique(_unit(_matrix(table.column("vector"))), axis=0)
+        found = balanced_centroids(distinct, min(table.column("parts")[0].as_py(), -(-len(distinct) // 4)))
+        numbers = np.arange(len(found), dtype=np.int32)
+        return pa.table({"list": pa.array([table.column("list")[0].as_py()] * len(found), pa.int32()), "part": numbers, "center": found.tolist()})
 
-    return _listed(rows, lists)
+    return sample.select("list", "parts", "vector").groupBy("list").applyInArrow(centers, "list int, part int, center array<double>")
 
 
-def _searched(queries: DataFrame, graph, index: DataFrame, k: int) -> DataFrame:
-    """Each query with the lists it reads: those within reach, and the next nearest until they hold ``k`` other vectors."""
-    homes = np.zeros(len(graph.value.centers), int)
-    for row in index.where("home").groupBy("list").count().collect():
-        homes[row["list"]] = row["count"]
+def _divided(rows: DataFrame, centers: DataFrame, lists: Callable[[CentroidGraph, np.ndarray, np.ndarray, np.ndarray], Lists]) -> DataFrame:
+    """Rows of crowded lists under the parts of their list.
 
-    def lists(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        found, distance = graph.value.ranked(vectors)
-        # Every vector has one home, so homes count no vector twice; one of them is the query's own.
-        nearer = np.cumsum(homes[found], 1) - homes[found]
-        return found, (distance <= QUERY_REACH * distance[:, :1] + 1e-9) | (nearer < k + 1)
+    ``centers`` has ``list``, ``part``, ``center`` and ``homes``.  ``lists`` gets
+    the parts' graph and homes, and the rows' ``home`` and unit vectors.  A list
+    is dealt into blocks of bounded size, and each gets all centroids of the parts.
+    """
+    # One row per crowded list.
+    blocks = F.broadcast(staged(rows.groupBy("list").agg(F.ceil(F.count("id") / CELL_ROWS).cast("int").alias("blocks")), "blocks"))
+    left = rows.join(blocks, "list").select(*NAMES, F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block"))
+    right = centers.join(blocks, "list").select("list", "part", "center", "homes", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+
+    def assign(rows: pa.Table, known: pa.Table) -> pa.Table:
+        known = known.sort_by("part")
+        graph, homes = CentroidGraph(_matrix(known.column("center"))), np.asarray(known.column("homes"))
+        out = []
+        for start in range(0, len(rows), 500):
+            some = rows.slice(start, 500)
+            home = np.asarray(some.column("home"))
+            kept, found, nearest, distance = _under(some, lists(graph, homes, home, _unit(_matrix(some.column("vector")))))
+            still = pa.array(np.asarray(kept.column("home")) & nearest)
+            out.append(pa.table([kept.column("list"), found, still, distance, kept.column("id"), kept.column("vector")], NAMES))
+        return pa.concat_tables(out)
+
+    return left.groupBy("list", "block").cogroup(right.groupBy("list", "block")).applyInArrow(assign, _schema(rows))
+
+
+def _parted(index: DataFrame, queries: DataFrame, crowded: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
+    """Postings and queries with the rows of crowded lists moved to the parts of these."""
 
-    return _listed(queries, lists)
+    def near(graph: CentroidGraph, homes: np.ndarray, home: np.ndarray, vectors: np.ndarray) -> Lists:
+        found, distance, taken = _near(graph, vectors)
+        # What is a copy already gets no further copies.
+        return found, distance, taken & (home[:, None] | (np.arange(found.shape[1]) == 0))
+
+    def readable(graph: CentroidGraph, homes: np.ndarray, home: np.ndarray, vectors: np.ndarray) -> Lists:
+        return _readable(graph, homes, k, vectors)
+
+    # One row per list, of which there are at most MOST_LISTS.
+    crowded = F.broadcast(crowded)
+    whole = lambda table: table.join(crowded, "list", "left_anti").select(NAMES)
+    inside = lambda table: table.join(crowded, "list", "left_semi").select(NAMES)
+    centers = staged(_part_centers(index, crowded).withColumn("homes", F.lit(0).cast("long")), "part-centers")
+    index = staged(whole(index).unionByName(_divided(inside(index), centers, near)), "part-postings")
+    homes = index.where("home").groupBy("list", "part").agg(F.count("id").alias("homes"))
+    counted = centers.drop("homes").join(homes, ["list", "part"], "left").fillna(0, ["homes"])
+    read = whole(queries).unionByName(_divided(inside(queries), counted, readable))
+    # Parts were chosen within each list; of all of a query's, the far ones are not read.
+    by_distance = W.partitionBy("id").orderBy("distance", "list", "part")
+    read = read.join(homes, ["list", "part"], "left").fillna(0, ["homes"])
+    nearer = F.sum("homes").over(by_distance) - F.col("homes")
+    read = read.withColumn("nearer", nearer).withColumn("least", F.min("distance").over(W.partitionBy("id")))
+    return index, staged(read.where((F.col("distance") <= QUERY_REACH * F.col("least") + 1e-9) | (F.col("nearer") < k + 1)).select(NAMES), "part-queries")
 
 
 def _best(k: int):
@@ -147,19 +219,25 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 5, id_col: str = "vec_id
     empty = spark.createDataFrame([], f"query_id long, rank int, {id_col} long, score double")
     if graph.value is None:
         return empty
-    index = staged(_postings(rows, graph), "postings")
-    queries = staged(_searched(rows.where(is_query), graph, index, k), "queries")
+    index = staged(_listed(rows, lambda vectors: _near(graph.value, vectors)), "postings")
+    sizes = staged(index.where("home").groupBy("list").agg(F.count("id").alias("homes")), "sizes")
+    homes = np.zeros(len(graph.value.centers), int)
+    for row in sizes.collect():
+        homes[row["list"]] = row["homes"]
+    queries = staged(_listed(rows.where(is_query), lambda vectors: _readable(graph.value, homes, k, vectors)), "queries")
+    if (homes > CROWDED).any():
+        index, queries = _parted(index, queries, sizes.where(F.col("homes") > CROWDED), k)
 
     def parts(table: DataFrame, name: str, most: int) -> DataFrame:
-        return table.groupBy("list").agg(F.ceil(F.count("id") / most).cast("int").alias(name))
+        return table.groupBy("list", "part").agg(F.ceil(F.count("id") / most).cast("int").alias(name))
 
-    # One row per list, of which there are at most MOST_LISTS.
-    grid = F.broadcast(staged(parts(index, "row_parts", CELL_ROWS).join(parts(queries, "query_parts", CELL_QUERIES), "list"), "grid"))
+    # Only a few numbers per list.  Spark broadcasts them if they are small.
+    grid = staged(parts(index, "row_parts", CELL_ROWS).join(parts(queries, "query_parts", CELL_QUERIES), ["list", "part"]), "grid")
     dealt = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    left = queries.join(grid, "list").select("list", dealt("query_parts").alias("q"), every("row_parts").alias("r"), "id", "vector")
-    right = index.join(grid, "list").select("list", every("query_parts").alias("q"), dealt("row_parts").alias("r"), "id", "vector")
-    cell = ["list", "q", "r"]
+    cell = ["list", "part", "q", "r"]
+    left = queries.join(grid, ["list", "part"]).select("list", "part", dealt("query_parts").alias("q"), every("row_parts").alias("r"), "id", "vector")
+    right = index.join(grid, ["list", "part"]).select("list", "part", every("query_parts").alias("q"), dealt("row_parts").alias("r"), "id", "vector")
     found = left.groupBy(*cell).cogroup(right.groupBy(*cell)).applyInArrow(_best(k), "query_id long, id long, score double")
     order = W.partitionBy("query_id").orderBy(F.desc("score"), "id")
     ranked = found.dropDuplicates(["query_id", "id"]).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

@@ -63,3 +63,19 @@ def test_a_repeated_id_takes_one_place(spark):
     near = [(1, [1.0, 0.01])] * 10 + [(i, [1.0, i / 10]) for i in range(2, 8)]
     got = ann.nearest(spark.createDataFrame([(0, [1.0, 0.0]), *near], SCHEMA), "id = 0").orderBy("rank").collect()
     assert [r.vec_id for r in got] == [1, 2, 3, 4, 5]
+
+
+def test_crowded_lists_are_divided(spark, monkeypatch):
+    """Few lists for many groups of vectors, and a third of the rows around one point."""
+    for name, value in {"MOST_LISTS": 6, "CROWDED": 100, "ROWS_PER_LIST": 50, "CELL_ROWS": 300}.items():
+        monkeypatch.setattr(ann, name, value)
+    draw = np.random.default_rng(2)
+    places = draw.normal(size=(60, 24))
+    vectors = places[np.where(draw.random(3000) < 0.33, 0, draw.integers(0, 60, 3000))] + 0.5 * draw.normal(size=(3000, 24))
+    rows = [*enumerate(vectors), *((3000 + i, vectors[0]) for i in range(300))]
+    expected = exhaustive(rows, 20)
+    got = {}
+    for r in ann.nearest(spark.createDataFrame([(i, v.tolist()) for i, v in rows], "vec_id long, embedding array<double>"), "id % 20 = 0").orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    assert got.keys() == expected.keys() and all(len(v) == 5 for v in got.values())
+    assert np.mean([len({*got[q]} & {*expected[q]}) / 5 for q in expected]) >= 0.9
