@@ -34,7 +34,8 @@ SAMPLE = 20_000
 def dictionary(docs: DataFrame, text_col: str = "text", size: int = DICTIONARY) -> dict[str, int]:
     """The ``size`` commonest words of four to twelve letters in all texts, with their counts."""
     words = docs.select(F.explode(F.split(F.lower(text_col), "[^a-z]+")).alias("word")).where(F.length("word").between(4, 12))
-    return dict(words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(size).collect())
+    # Collecting the sorted words at once would send the driver ``size`` words from every partition.
+    return dict(staged(words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(size), "dictionary").collect())
 
 
 class Clues:
