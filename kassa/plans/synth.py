@@ -26,6 +26,8 @@ PLATFORMS = ["mobile", "desktop"]
 REGIONS = ["Москва", "Тюмень", "Новосибирск", "Санкт-Петербург"]
 AMOUNT_RANGE = (50.0, 5000.0)
 PRICE_RANGE = (50.0, 2000.0)
+# Largest catalogue that is sent whole to every executor.
+BROADCAST_PRODUCTS = 100_000
 _SCALE = float(2**53)
 
 
@@ -78,7 +80,7 @@ def gen_orders(customers: DataFrame, products: DataFrame, end: dt.date, seed: in
     ``customers`` has ``customer_id, signup_date``; ``products`` has
     ``product_id, category``.  Products get a dense index by a bucketed
     running count and are joined by it; the catalogue is broadcast only when
-    its counted size allows.
+    its counted size allows, and the orders never are.
     """
     indexed = running_sums(products.select("product_id", "category").withColumn("_one", F.lit(1)), [F.col("product_id")], {"_ix": "_one"})
     n_products = indexed.agg(F.max("_ix")).first()[0] or 0
@@ -106,7 +108,8 @@ def gen_orders(customers: DataFrame, products: DataFrame, end: dt.date, seed: in
         ),
         round_even(F.lit(lo) + uniform(seed, "amount", *key) * (hi - lo), 2).alias("order_amount"),
     )
-    with_cat = drawn.join(catalogue, "_pix")
+    # Without a hint, Spark takes the orders to be as small as the table of customers and broadcasts them.
+    with_cat = drawn.join(catalogue.hint("broadcast" if n_products <= BROADCAST_PRODUCTS else "merge"), "_pix")
     numbered = running_sums(
         with_cat.withColumn("_one", F.lit(1)), [F.col("order_date"), F.col("customer_id"), F.col("k")], {"order_id": "_one"}
     )

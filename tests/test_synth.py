@@ -7,7 +7,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from kassa.operators.prefix import running_sums
 from kassa.plans import synth
+from kassa.session import run_dir
 
 
 def test_orders_are_reproducible_and_follow_bands(spark):
@@ -31,6 +33,22 @@ def test_orders_are_reproducible_and_follow_bands(spark):
     assert per_day == pytest.approx(1 * .35 + 2 * .25 + 3 * .2 + 4 * .15 + 5 * .05, abs=0.15)
 
 
+def test_orders_are_never_broadcast(spark, monkeypatch):
+    customers = synth.gen_customers(spark, n_days=30, per_day=5, seed=7).select("customer_id", "signup_date")
+    folder = run_dir(spark, "customers")
+    customers.write.parquet(folder)
+    products = synth.gen_products(spark, 50, ["a", "b"], seed=7)
+    numbered, found = [], []
+    monkeypatch.setattr(synth, "running_sums", lambda df, *rest: numbered.append(df) or running_sums(df, *rest))
+    for limit in (50, 49):
+        monkeypatch.setattr(synth, "BROADCAST_PRODUCTS", limit, raising=False)
+        orders = synth.gen_orders(spark.read.parquet(folder), products, dt.date(2020, 6, 30), seed=3)
+        found.append(sorted(map(tuple, orders.collect())))
+        joins = [line for line in numbered[-1]._jdf.queryExecution().executedPlan().toString().splitlines() if "Join [_pix" in line]
+        assert joins and all(("BuildRight" if limit == 50 else "SortMergeJoin") in line for line in joins)
+    assert found[0] and found[0] == found[1]
+
+
 def test_seeded_job_reads_tables(spark, sf0001):
     df = synth.synth_orders_job(spark, sf0001)
     assert df.columns == ["order_id", "customer_id", "order_date", "order_amount", "platform", "category"]
