@@ -1,20 +1,18 @@
 """Study sessions of learners, kept up to date by a stream of landed pulls.
 
-State is held per learner and day: the attempts of that day, each once.  So a
-learner with a third of all attempts is spread over as many states as days, and
-a late record of any age changes one day only.  Each batch writes the runs of
-the days it changed; the sessions are read from the newest runs of each day,
-joined where they go on over midnight.
+The pulls are taken up in two steps.  The first decodes them and notes each
+attempt once per batch, with the pull that brought it.  The second keeps state
+per learner and day: the noted attempts of that day.  So a learner with a third
+of all attempts is spread over as many states as days, and a late record of any
+age changes one day only.  Each batch writes the runs of the days it changed;
+the sessions are read from the newest runs of each day, joined where they go on
+over midnight.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from kassa.plans.attempts import _flat, arrival_order, classify
 from kassa.session import prepare
@@ -22,65 +20,72 @@ from kassa.streaming.attempts_stream import read_pulls
 
 GAP_MINUTES = 30
 RUNS = "user_id string, day date, run_start long, run_end long, attempts long, submits long, correct long"
-# An attempt's moment and the pull it first came with in microseconds; whether it is a submit (1) and a correct one (2).
-STATE = "created array<bigint>, pulled array<bigint>, kind array<bigint>"
+# An attempt's moment and the pull it came with in microseconds; whether it is a submit (1) and a correct one (2).
+ARRIVALS = "user_id string, day date, created long, pulled long, kind long, batch long"
 
 
 def _micros(c: Column) -> Column:
     return F.unix_micros(c.cast("timestamp"))
 
 
-def _day_runs(gap: int, order: list[str]):
-    """Take new attempts of a learner's day into its state and return all runs of that day."""
-    columns = [c.split()[0] for c in RUNS.split(", ")]
-
-    def update(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        known = {created: (pulled, kind) for created, pulled, kind in zip(*state.get)} if state.exists else {}
-        arrived = [row for part in parts for row in zip(*(part[c].tolist() for c in (*order, "created", "pulled", "kind")))]
-        for *_, created, pulled, kind in sorted(arrived):
-            if created not in known or pulled < known[created][0]:
-                known[created] = (pulled, kind)
-        moments = sorted(known)
-        state.update((moments, [known[m][0] for m in moments], [known[m][1] for m in moments]))
-        runs: list[list] = []
-        for moment in moments:
-            if not runs or moment - runs[-1][3] > gap:
-                runs.append([*key, moment, moment, 0, 0, 0])
-            kind = known[moment][1]
-            runs[-1][3:] = [moment, runs[-1][4] + 1, runs[-1][5] + (kind > 0), runs[-1][6] + (kind > 1)]
-        yield pd.DataFrame(runs, columns=columns)
-
-    return update
+def _first_arrivals(raw: DataFrame) -> DataFrame:
+    """Each attempt of a batch of pulls once, as it arrived first."""
+    submit = F.coalesce(F.col("attempt_type") == "submit", F.lit(False))
+    kind = F.when(submit & (F.col("is_correct") == 1), 2).when(submit, 1).otherwise(0).cast("long")
+    # The last part of the order numbers exact copies, which are alike here.
+    order = [c.alias(f"order_{i}") for i, c in enumerate(arrival_order()[:-1])]
+    first = F.min(F.struct(*order, _micros(F.col("pulled_at")).alias("pulled"), kind.alias("kind"))).alias("first")
+    attempts = _flat(classify(raw)).where("created_at is not null").groupBy("user_id", "created_at").agg(first)
+    return attempts.select("user_id", F.to_date("created_at").alias("day"), _micros(F.col("created_at")).alias("created"), "first.pulled", "first.kind")
+
+
+def _day_runs(days: DataFrame, gap: int) -> DataFrame:
+    """All runs of each learner's day from the attempts ``seen`` on it; of repeated ones the first arrival counts."""
+    day = Window.partitionBy("user_id", "day")
+    seen = days.select("user_id", "day", F.explode("seen").alias("a")).select("user_id", "day", "a.*")
+    before = F.lag("created").over(day.orderBy("created", "pulled", "batch"))
+    once = seen.withColumn("before", before).where("before is null or before < created")
+    opens = F.when(F.col("created") - F.col("before") <= gap, 0).otherwise(1)
+    return (
+        once.withColumn("run", F.sum(opens).over(day.orderBy("created")))
+        .groupBy("user_id", "day", "run")
+        .agg(
+            F.min("created").alias("run_start"),
+            F.max("created").alias("run_end"),
+            F.count("*").alias("attempts"),
+            F.count_if(F.col("kind") > 0).alias("submits"),
+            F.count_if(F.col("kind") > 1).alias("correct"),
+        )
+        .drop("run")
+    )
 
 
 def update_sessions(spark: SparkSession, folder: str, runs: str, checkpoint: str, gap_minutes: int = GAP_MINUTES, files_per_batch: int = 1) -> None:
     """Take up the pulls that landed in ``folder`` since the last call, then stop.
 
-    ``checkpoint`` keeps progress and state; a batch that is repeated after a
-    stop replaces its own files under ``runs``.
+    ``checkpoint`` keeps progress, noted attempts and state; a batch that is
+    repeated after a stop replaces its own files.  ``files_per_batch`` pulls are
+    decoded at a time; what they brought changes the days in one batch.
     """
     prepare(spark)
-    # The last part of the order numbers exact copies, which are alike here.
-    order = arrival_order()[:-1]
-    names = [f"order_{i}" for i in range(len(order))]
-    submit = F.coalesce(F.col("attempt_type") == "submit", F.lit(False))
-    kind = F.when(submit & (F.col("is_correct") == 1), 2).when(submit, 1).otherwise(0).cast("long")
-    attempts = _flat(classify(read_pulls(spark, folder, files_per_batch))).where("created_at is not null")
-    attempts = attempts.select(
-        "user_id", F.to_date("created_at").alias("day"), _micros(F.col("created_at")).alias("created"), _micros(F.col("pulled_at")).alias("pulled"), kind.alias("kind"),
-        *[c.alias(n) for c, n in zip(order, names)],
-    )
-    days = attempts.groupBy("user_id", "day").applyInPandasWithState(
-        _day_runs(gap_minutes * 60_000_000, names), RUNS, STATE, "update", GroupStateTimeout.NoTimeout
+    arrivals = f"{checkpoint}/arrivals"
+
+    def follow(rows: DataFrame, mode: str, progress: str, write) -> None:
+        stream = rows.writeStream.outputMode(mode).foreachBatch(write).option("checkpointLocation", f"{checkpoint}/{progress}")
+        stream.trigger(availableNow=True).start().awaitTermination()
+
+    follow(
+        read_pulls(spark, folder, files_per_batch), "append", "pulls",
+        lambda batch, number: _first_arrivals(batch).write.mode("overwrite").parquet(f"{arrivals}/batch={number}"),
     )
-    query = (
-        days.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, number: batch.write.mode("overwrite").parquet(f"{runs}/batch={number}"))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
+    # Makes the folder where no pull has landed yet.
+    spark.createDataFrame([], ARRIVALS).write.mode("ignore").partitionBy("batch").parquet(arrivals)
+    # Notes of any age count, also those left by a call that broke off long ago.
+    noted = spark.readStream.schema(ARRIVALS).option("maxFileAge", "36500d").parquet(arrivals)
+    follow(
+        noted.groupBy("user_id", "day").agg(F.collect_list(F.struct("created", "pulled", "batch", "kind")).alias("seen")), "update", "days",
+        lambda batch, number: _day_runs(batch, gap_minutes * 60_000_000).write.mode("overwrite").parquet(f"{runs}/batch={number}"),
     )
-    query.awaitTermination()
 
 
 def sessions(spark: SparkSession, runs: str, gap_minutes: int = GAP_MINUTES) -> DataFrame:
