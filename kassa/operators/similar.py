waybill_near_matches: similar texts must share two parts, not one

Symptom: CPU time grows much faster than the number of documents.
Evidence: Texts were compared when one half was equal. Numbers are short, so every half is shared by ever more documents.
Fix: Texts are cut into two parts more than the slips allowed, and only those with two equal parts are compared. The same pairs are found.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1336 -> 540 s, shuffle 0.04 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.06 GB, longest task 117 -> 32 s, peak JVM execution memory of a task 709 -> 714 MB; at 6 GB of input CPU 25383 -> 1643 s, shuffle 4.00 -> 3.30 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.37 GB, longest task 2634 -> 63 s, peak JVM execution memory of a task 856 -> 638 MB; with hot keys, at 1 GB of input CPU 973 -> 534 s, shuffle 0.04 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.06 GB, longest task 96 -> 31 s, peak JVM execution memory of a task 709 -> 714 MB.

@@ -1,15 +1,21 @@
 """Pairs of texts within a few typing slips, without comparing all pairs.
 
-A text is cut into one part more than the slips allowed.  Each slip can spoil one
-part only, so a similar text holds at least one part unchanged, at most that
-many places to the side.  Only texts that share such a part are compared.
+A text is cut into two parts more than the slips allowed.  Each slip can spoil one
+part only, so a similar text holds at least two parts unchanged and in order, at
+most that many places to the side.  Only texts that share two parts are compared:
+a single one is so short that ever more texts share it as their number grows.
 """
 
 from __future__ import annotations
 
+from itertools import combinations, product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Parts that have to be unchanged.
+KEPT = 2
+
 
 def _part(length: Column, part: int, parts: int) -> tuple[Column, Column]:
     """Start (from 0) and length of one of ``parts`` nearly equal parts."""
@@ -17,26 +23,41 @@ def _part(length: Column, part: int, parts: int) -> tuple[Column, Column]:
     return start, F.floor(length * (part + 1) / parts).cast("int") - start
 
 
+def _ways(most: int) -> list[tuple[int, tuple[int, ...], tuple[int, ...]]]:
+    """What ``most`` slips can do to a text: characters gained, the parts kept, and the places each of these has moved."""
+    parts, ways = range(KEPT + most), set()
+    for spoilt in combinations(parts, most):
+        kept = tuple(p for p in parts if p not in spoilt)
+        for gained in product(range(-most, most + 1), repeat=most):
+            if sum(map(abs, gained)) <= most:
+                moved = tuple(sum(g for s, g in zip(spoilt, gained) if s < p) for p in kept)
+                ways.add((sum(gained), kept, moved))
+    return sorted(ways)
+
+
+def _entry(text: str, size: Column, kept: tuple[int, ...], moved: tuple[int, ...], parts: int) -> Column:
+    """The kept parts of a text of length ``size`` as they stand in column ``text``; null where they cannot."""
+    places = [_part(size, p, parts) for p in kept]
+    found = [F.substring(F.col(text), start + aside + 1, n) for (start, n), aside in zip(places, moved)]
+    (first, _), (last, n) = places[0], places[-1]
+    inside = (size >= 0) & (first + moved[0] >= 0) & (last + n + moved[-1] <= F.length(text))
+    return F.when(inside, F.struct(size.alias("size"), F.lit("-".join(map(str, kept))).alias("kept"), F.concat(*found).alias("text")))
+
+
+def texts_to_compare(left: DataFrame, right: DataFrame, most: int = 1) -> DataFrame:
+    """Pairs ``a``, ``b`` that share enough unchanged parts; all similar ones are among them, some more than once."""
+    a, b, parts = left.toDF("a"), right.toDF("b"), KEPT + most
+    held = [_entry("b", F.length("b"), kept, (0,) * KEPT, parts) for kept in combinations(range(parts), KEPT)]
+    sought = [_entry("a", F.length("a") - gained, kept, moved, parts) for gained, kept, moved in _ways(most)]
+    probes = a.select("a", F.explode(F.array_distinct(F.array_compact(F.array(*sought)))).alias("entry")).select("a", "entry.*")
+    index = b.select("b", F.explode(F.array(*held)).alias("entry")).select("b", "entry.*")
+    return probes.join(index, ["size", "kept", "text"]).select("a", "b")
+
+
 def similar_texts(left: DataFrame, right: DataFrame, most: int = 1) -> DataFrame:
     """Pairs ``a``, ``b`` with their ``distance``, the fewest characters to insert, delete or replace, up to ``most``.
 
     ``left`` and ``right`` have one column each, of distinct texts without nulls.
     """
-    a, b, parts = left.toDF("a"), right.toDF("b"), most + 1
-    kept = []
-    for part in range(parts):
-        start, n = _part(F.length("b"), part, parts)
-        kept.append(F.struct(F.length("b").alias("size"), F.lit(part).alias("part"), F.substring(F.col("b"), start + 1, n).alias("text")))
-    sought = []
-    for longer in range(-most, most + 1):
-        size = F.length("a") + longer
-        for part in range(parts):
-            start, n = _part(size, part, parts)
-            for aside in range(-most, most + 1):
-                inside = (size >= 0) & (start + aside >= 0) & (start + aside + n <= F.length("a"))
-                entry = F.struct(size.alias("size"), F.lit(part).alias("part"), F.substring(F.col("a"), start + aside + 1, n).alias("text"))
-                sought.append(F.when(inside, entry))
-    probes = a.select("a", F.explode(F.array_distinct(F.array_compact(F.array(*sought)))).alias("entry")).select("a", "entry.*")
-    index = b.select("b", F.explode(F.array(*kept)).alias("entry")).select("b", "entry.*")
-    pairs = probes.join(index, ["size", "part", "text"]).select("a", "b", F.levenshtein("a", "b", most).alias("distance"))
+    pairs = texts_to_compare(left, right, most).select("a", "b", F.levenshtein("a", "b", most).alias("distance"))
     return pairs.where("distance >= 0").distinct()
