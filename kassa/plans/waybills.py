waybill_near_matches: join the unmatched waybills to their candidates once

Symptom: The receipt lines are read and grouped three times.
Evidence: The plan found the unmatched waybills for the comparison, for their dates and again for the result: 1,313,142 rows read for 462,000 in the tables.
Fix: One left join and one grouping give dates, line counts and the best document together.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1336 -> 540 s, shuffle 0.04 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.06 GB, longest task 117 -> 32 s, peak JVM execution memory of a task 709 -> 714 MB; at 6 GB of input CPU 25383 -> 1643 s, shuffle 4.00 -> 3.30 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.37 GB, longest task 2634 -> 63 s, peak JVM execution memory of a task 856 -> 638 MB; with hot keys, at 1 GB of input CPU 973 -> 534 s, shuffle 0.04 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.06 GB, longest task 96 -> 31 s, peak JVM execution memory of a task 709 -> 714 MB.

@@ -32,15 +32,12 @@ def waybill_near_matches(lines: DataFrame, register: DataFrame, most: int = 1) -
     unmatched = waybills.join(documents, F.col("waybill_no") == F.col("doc_no"), "left_anti")
     pairs = similar_texts(unmatched.select("waybill_no"), documents.select("doc_no"), most).toDF("waybill_no", "doc_no", "distance")
     apart = F.array_min(F.transform("sent", lambda s: F.array_min(F.transform("issued", lambda i: F.abs(F.date_diff(s, i))))))
-    best = F.min(F.struct("distance", apart.isNull().alias("undated"), apart.alias("days_apart"), "doc_no")).alias("best")
-    near = (
-        pairs.join(unmatched.select("waybill_no", "sent"), "waybill_no")
-        .join(documents, "doc_no")
+    best = F.min(F.when(F.col("doc_no").isNotNull(), F.struct("distance", apart.isNull().alias("undated"), apart.alias("days_apart"), "doc_no")))
+    return (
+        unmatched.join(pairs.join(documents, "doc_no"), "waybill_no", "left")
         .groupBy("waybill_no")
-        .agg(F.count("*").alias("candidates"), best)
-    )
-    return unmatched.join(near, "waybill_no", "left").select(
-        "waybill_no", "lines", F.coalesce("candidates", F.lit(0).cast("long")).alias("candidates"), "best.doc_no", "best.distance", "best.days_apart"
+        .agg(F.first("lines").alias("lines"), F.count("doc_no").alias("candidates"), best.alias("best"))
+        .select("waybill_no", "lines", "candidates", "best.doc_no", "best.distance", "best.days_apart")
     )
 
 
